@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 from tensiolake.session import work_root
 
+# Hash-bucket column of tables stored for bucketed upserts.
+BUCKET = "_bucket"
+
 
 class TableStore:
     """Named Parquet tables under ``root``, registered in ``database``."""
@@ -38,7 +41,7 @@ class TableStore:
         return f"`{self.database}`.`{name}`"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     # -- reads ----------------------------------------------------------------------
     def read(self, name: str) -> DataFrame:
@@ -61,23 +64,58 @@ class TableStore:
         return self.spark.read.parquet(path)
 
     def upsert(self, source: DataFrame, name: str, keys: Sequence[str],
-               check_keys: bool = True) -> DataFrame:
+               check_keys: bool = True, buckets: int | None = None) -> DataFrame:
         """Merge ``source`` into table ``name`` by ``keys``.
 
         Matched target rows take every source value, unmatched source rows are inserted
         and other target rows stay. The first call creates the table. Source keys must
         be non-NULL and unique (checked with one aggregate when ``check_keys``), which is
         what makes a repeated upsert a no-op.
+
+        With ``buckets`` the table is stored partitioned by a hash bucket of the keys and
+        only the buckets the source touches are read, merged and rewritten (dynamic
+        partition overwrite); without it the whole table is rewritten.
         """
         keys = list(keys)
         if check_keys:
             check_unique_keys(source, keys)
+        return self.replace_keys(source, name, keys, source.select(*keys), buckets)
+
+    def replace_keys(self, rows: DataFrame, name: str, keys: Sequence[str],
+                     remove: DataFrame, buckets: int | None = None) -> DataFrame:
+        """Delete target rows whose ``keys`` appear in ``remove`` (NULL-safe), then add
+        ``rows``. With ``buckets`` only the touched hash buckets are rewritten."""
+        keys = list(keys)
+        if buckets:
+            rows = rows.withColumn(BUCKET, bucket_of(keys, buckets))
+            remove = remove.withColumn(BUCKET, bucket_of(keys, buckets))
         if not self.exists(name):
-            return self.overwrite(source, name)
+            self.overwrite(rows, name, partition_by=[BUCKET] if buckets else None)
+            return self.read_without_buckets(name)
         target = self.read(name)
-        merged = (target.join(source.select(*keys), keys, "left_anti")
-                  .unionByName(source, allowMissingColumns=False))
-        return self.overwrite(self.stage(merged), name)
+        if buckets:
+            touched = remove.select(BUCKET).unionByName(rows.select(BUCKET)).distinct()
+            target = target.join(F.broadcast(touched), BUCKET, "left_semi")
+        removed = remove.select(*[F.col(k).alias(f"_r_{k}") for k in keys]).distinct()
+        cond = None
+        for k in keys:
+            c = target[k].eqNullSafe(removed[f"_r_{k}"])
+            cond = c if cond is None else cond & c
+        merged = target.join(removed, cond, "left_anti").unionByName(rows)
+        return self.rewrite(self.stage(merged), name, bucketed=bool(buckets))
+
+    def rewrite(self, staged: DataFrame, name: str, bucketed: bool) -> DataFrame:
+        """Replace the table (or, when bucketed, only the buckets present in ``staged``)."""
+        if bucketed:
+            staged.select(*self.read(name).columns).write.mode("overwrite").insertInto(
+                self.qualified(name), overwrite=True)
+            self.spark.catalog.refreshTable(self.qualified(name))
+            return self.read_without_buckets(name)
+        return self.overwrite(staged, name)
+
+    def read_without_buckets(self, name: str) -> DataFrame:
+        df = self.read(name)
+        return df.drop(BUCKET) if BUCKET in df.columns else df
 
     def create_or_replace_view(self, view: str, table: str) -> DataFrame:
         """Create or replace a persistent catalog view that reads the stored table."""
@@ -86,6 +124,11 @@ class TableStore:
         return self.read(view)
 
 
+def bucket_of(keys: Sequence[str], buckets: int) -> F.Column:
+    """Hash bucket of the key columns, in ``[0, buckets)``."""
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets))
+
+
 def check_unique_keys(df: DataFrame, keys: Sequence[str]) -> None:
     """Raise when a key column is NULL or a key value repeats (one aggregate job)."""
     null_any = F.lit(False)

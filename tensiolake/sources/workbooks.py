@@ -16,13 +16,19 @@ from __future__ import annotations
 import io
 import posixpath
 import re
+import sys
 import zipfile
 from xml.etree import ElementTree
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The decoder runs on executors: ship this module's code with the task so executors do
+# not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 NS_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 NS_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 NS_PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
