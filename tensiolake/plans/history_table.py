@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tensiolake.operators.lookups import least_name_per_code, lookup
+from tensiolake.operators.lookups import bounded_broadcast, least_name_per_code
 from tensiolake.plans.silver import SILVER_DIAGNOSES_SQL, SILVER_ENCOUNTERS_WIDE_SQL
 from tensiolake.sources.store import read_path_table
 
@@ -34,8 +34,8 @@ def patient_day_history(wide: DataFrame, diagnoses: DataFrame,
     """History rows from the older-layout Silver encounters and Silver diagnoses."""
     names = least_name_per_code(diagnosis_catalog, "diag_code", "diag_name",
                                 name_alias="diagnosis_name")
-    coded = lookup(diagnoses.where(F.col("diag_code").isNotNull()), names, "diag_code").where(
-        F.col("diagnosis_name").isNotNull())
+    coded = diagnoses.where(F.col("diag_code").isNotNull()).join(
+        bounded_broadcast(names), "diag_code", "inner")
     pairs = (wide.where(F.col("patient_code").isNotNull() & F.col("visit_date").isNotNull())
              .join(coded.select("encounter_id", "diag_code", "diag_type", "diagnosis_name"),
                    "encounter_id"))
@@ -80,7 +80,7 @@ def merge_history(spark: SparkSession, history: DataFrame, path: str,
 PATIENT_DAY_HISTORY_SQL = f"""
 WITH w AS ({SILVER_ENCOUNTERS_WIDE_SQL}), dl AS ({SILVER_DIAGNOSES_SQL}),
 dxn AS (SELECT diag_code, min(diag_name) AS diagnosis_name FROM diagnosis_catalog GROUP BY 1),
-p AS (SELECT w.*, dl.diag_code, dl.diag_type, dxn.diagnosis_name FROM w
+p AS (SELECT DISTINCT w.*, dl.diag_code, dl.diag_type, dxn.diagnosis_name FROM w
       JOIN dl ON w.encounter_id = dl.encounter_id JOIN dxn ON dl.diag_code = dxn.diag_code
       WHERE w.patient_code IS NOT NULL AND w.visit_date IS NOT NULL),
 o AS (SELECT *, lag(visit_date) OVER k AS prev_visit_date, lag(systolic) OVER k AS prev_systolic,

@@ -27,10 +27,14 @@ class TableStore:
     """Named Parquet tables under ``root``, registered in ``database``."""
 
     def __init__(self, spark: SparkSession, root: str | None = None,
-                 database: str = "encounter_lake"):
+                 database: str | None = None):
         self.spark = spark
-        self.root = (root or work_root(spark)).rstrip("/")
-        self.database = database
+        if root is None:
+            run = uuid.uuid4().hex
+            root = work_root(spark, run)
+            database = database or f"encounter_lake_{run[:12]}"
+        self.root = root.rstrip("/")
+        self.database = database or "encounter_lake"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
     # -- naming ---------------------------------------------------------------------
