@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 200_000
 
 
+# Outcome of the size check per dimension plan, so a plan used by several jobs of one
+# process is counted once.
+_SMALL_ENOUGH: dict[tuple[int, int], bool] = {}
+
+
 def least_name_per_code(catalog: DataFrame, code: str, name: str,
                         code_alias: str | None = None, name_alias: str | None = None) -> DataFrame:
     """One row per catalog code with the least non-NULL name (code-point order)."""
@@ -27,12 +32,14 @@ def least_name_per_code(catalog: DataFrame, code: str, name: str,
 def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark ``dim`` for broadcast when it holds at most ``max_rows`` rows.
 
-    The row count is measured (a small job on a dimension table). Above the bound the
+    The row count is measured once per plan (a small job on a dimension table). Above the bound the
     DataFrame is returned unmarked and Spark plans a shuffle join, with adaptive
     execution still free to broadcast it if the runtime size turns out small.
     """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
+    key = (dim.semanticHash(), max_rows)
+    if key not in _SMALL_ENOUGH:
+        _SMALL_ENOUGH[key] = dim.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(dim) if _SMALL_ENOUGH[key] else dim
 
 
 def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str | None = None,
