@@ -144,12 +144,17 @@ def silver_catalogs(spark: SparkSession, source_dir: str, store: TableStore | No
     return store.overwrite(silver.silver_drug_catalog(raw.drug_catalog), "silver_drug_catalog")
 
 
+# Extracts taken per step when a backlog of extracts is applied.
+BACKLOG_EXTRACTS_PER_STEP = 12
+
+
 def silver_encounters_upsert(spark: SparkSession, source_dir: str,
                              store: TableStore | None = None) -> DataFrame:
-    """Merge the encounter extracts one cut-off at a time into the Silver table."""
+    """Merge the encounter extracts, in cut-off order, into the Silver table."""
     store = store or TableStore(spark)
     raw = RawSource(spark, source_dir)
-    return incremental.upsert_silver_encounters(store, raw.encounters, "silver_hta_upsert")
+    return incremental.upsert_silver_encounters(store, raw.encounters, "silver_hta_upsert",
+                                                extracts_per_step=BACKLOG_EXTRACTS_PER_STEP)
 
 
 def encounter_views(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -282,7 +287,8 @@ def gold_latest_incremental(spark: SparkSession, source_dir: str,
     """Apply the extracts in cut-off order to a stored latest-visit table, refreshing only
     the patients each extract touches."""
     store = store or TableStore(spark)
-    return incremental.refresh_latest_by_extract(store, RawSource(spark, source_dir))
+    return incremental.refresh_latest_by_extract(store, RawSource(spark, source_dir),
+                                                 extracts_per_step=BACKLOG_EXTRACTS_PER_STEP)
 
 
 # -- Reports ----------------------------------------------------------------------------

@@ -111,8 +111,10 @@ class TableStore:
     def rewrite(self, staged: DataFrame, name: str, bucketed: bool) -> DataFrame:
         """Replace the table (or, when bucketed, only the buckets present in ``staged``)."""
         if bucketed:
-            staged.select(*self.read(name).columns).write.mode("overwrite").insertInto(
-                self.qualified(name), overwrite=True)
+            (staged.select(*self.read(name).columns).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET)
+             .parquet(self.path(name)))
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
             self.spark.catalog.refreshTable(self.qualified(name))
             return self.read_without_buckets(name)
         return self.overwrite(staged, name)

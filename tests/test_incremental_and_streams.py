@@ -38,6 +38,9 @@ def test_extract_upsert_matches_latest_wide_rows(spark, few_extracts):
     assert _rows(result) == _rows(expected)
     again = incremental.upsert_silver_encounters(store, enc, "silver_upsert", cutoffs[-2:])
     assert _rows(again) == _rows(expected)
+    grouped = incremental.upsert_silver_encounters(TableStore(spark), enc, "silver_upsert",
+                                                   cutoffs, extracts_per_step=4)
+    assert _rows(grouped) == _rows(expected)
 
 
 class _Subset:
@@ -69,6 +72,9 @@ def test_incremental_latest_equals_batch(spark, sf001, few_extracts):
     assert applied == _rows(gold.gold_latest(layers.features))
     replay = incremental.refresh_latest_by_extract(store, raw, cutoffs=cutoffs[-1:])
     assert _rows(replay) == applied
+    grouped = incremental.refresh_latest_by_extract(TableStore(spark), raw, cutoffs=cutoffs,
+                                                    extracts_per_step=4)
+    assert _rows(grouped) == applied
 
 
 def _write_arrivals(spark, enc, folder, groups):

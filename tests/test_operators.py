@@ -83,6 +83,17 @@ def test_upsert_creates_merges_and_repeats(spark):
         once = _rows(store.read_without_buckets(name))
         store.upsert(second, name, ["k"], buckets=buckets)
         assert _rows(store.read_without_buckets(name)) == once == [(1, "a"), (2, "B"), (3, "c")]
+    # The bucketed rewrite must keep untouched buckets whatever the session's default is.
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    try:
+        many = spark.range(200).selectExpr("id AS k", "CAST(id AS STRING) AS v")
+        store.upsert(many, "t_static", ["k"], buckets=8)
+        store.upsert(spark.createDataFrame([(5, "five")], "k long, v string"), "t_static", ["k"],
+                     buckets=8)
+        after = dict(tuple(r) for r in store.read_without_buckets("t_static").collect())
+        assert len(after) == 200 and after[5] == "five" and after[6] == "6"
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     with pytest.raises(ValueError):
         store.upsert(spark.createDataFrame([(None, "x")], "k long, v string"), "t_bad", ["k"])
     with pytest.raises(ValueError):
