@@ -8,15 +8,18 @@ stored, read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tensiolake.operators import rollups
 from tensiolake.plans import (
     approximate, audits, bronze, classifier, gold, history_table, incremental, lines, patients,
     reports, silver,
 )
 from tensiolake.schemas import (
-    CATALOG_TABLES, CONSOLIDATED_TABLE, ENCOUNTER_VIEW, FACT_TABLES, GOLD_HISTORY_TABLE,
+    BRONZE_TABLES, CATALOG_TABLES, CONSOLIDATED_TABLE, ENCOUNTER_VIEW, FACT_TABLES, GOLD_HISTORY_TABLE,
     GOLD_LATEST_TABLE, LINE_TABLES, SILVER_TABLES,
 )
 from tensiolake.sources.store import TableStore, export_csv
@@ -177,13 +180,11 @@ def medication_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def procedure_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    from tensiolake.operators.rollups import procedure_summary as summary
-    return summary(Layers(spark, source_dir).procedures)
+    return rollups.procedure_summary(Layers(spark, source_dir).procedures)
 
 
 def supply_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    from tensiolake.operators.rollups import supply_summary as summary
-    return summary(Layers(spark, source_dir).supplies)
+    return rollups.supply_summary(Layers(spark, source_dir).supplies)
 
 
 def consolidated_encounters(spark: SparkSession, source_dir: str,
@@ -225,7 +226,6 @@ def patient_day_history(spark: SparkSession, source_dir: str, store: TableStore
     layers = Layers(spark, source_dir)
     rows = history_table.patient_day_history(layers.encounters_wide, layers.diagnoses,
                                              layers.raw.diagnosis_catalog)
-    import uuid
     return history_table.merge_history(spark, rows, store.path("hd_universal_hta"),
                                        store.path(f"_staging/{uuid.uuid4().hex}"))
 
@@ -251,7 +251,6 @@ def medallion_run(spark: SparkSession, source_dir: str, store: TableStore | None
                                              for c in CATALOG_TABLES})
     counts += [(r["dim_table"], r["rows"]) for r in dims.collect()]
 
-    from tensiolake.schemas import BRONZE_TABLES
     from_bronze = {t: bronze.from_bronze(store.read(BRONZE_TABLES[t]), t) for t in FACT_TABLES}
     typed = {
         "encounters": silver.silver_encounters(from_bronze["encounters"]),
@@ -460,12 +459,12 @@ def encounter_latest_version(spark, source_dir):
 
 
 def encounter_quarantine(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Validate raw encounter rows; store quarantined and accepted rows separately and
-    return the quarantine table."""
+    """Validate raw encounter rows; store quarantined rows (with their reasons) and
+    accepted rows as separate tables and return one row per failed rule."""
     store = store or TableStore(spark)
-    quarantine, accepted = audits.validate_encounters(RawSource(spark, source_dir).encounters)
+    quarantined, accepted = audits.validate_encounters(RawSource(spark, source_dir).encounters)
     store.overwrite(accepted, "encounters_accepted")
-    return store.overwrite(quarantine, "encounters_quarantine")
+    return audits.quarantine_reasons(store.overwrite(quarantined, "encounters_quarantine"))
 
 
 def orphan_lines(spark, source_dir):

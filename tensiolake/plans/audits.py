@@ -53,16 +53,20 @@ def _failed_rules() -> F.Column:
 
 
 def validate_encounters(encounters: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split distinct raw encounter rows into (quarantine, accepted).
+    """Split distinct raw encounter rows into (quarantined, accepted).
 
-    Quarantine holds one ``(encounter_id, cutoff_date, reason)`` row per failed rule;
-    accepted holds the rows that fail no rule, unchanged.
+    Quarantined rows are the failing rows, unchanged, with a ``reasons`` array of the rules
+    they fail; accepted rows fail no rule. Together they are the distinct input rows.
     """
-    checked = encounters.dropDuplicates(VERSION_KEYS).withColumn("_reasons", _failed_rules())
-    quarantine = (checked.where(F.size("_reasons") > 0)
-                  .select("encounter_id", "cutoff_date", F.explode("_reasons").alias("reason")))
-    accepted = checked.where(F.size("_reasons") == 0).drop("_reasons")
-    return quarantine, accepted
+    checked = encounters.dropDuplicates(VERSION_KEYS).withColumn("reasons", _failed_rules())
+    quarantined = checked.where(F.size("reasons") > 0)
+    accepted = checked.where(F.size("reasons") == 0).drop("reasons")
+    return quarantined, accepted
+
+
+def quarantine_reasons(quarantined: DataFrame) -> DataFrame:
+    """One ``(encounter_id, cutoff_date, reason)`` row per failed rule."""
+    return quarantined.select("encounter_id", "cutoff_date", F.explode("reasons").alias("reason"))
 
 
 def orphan_lines(encounters: DataFrame, lines: dict[str, DataFrame]) -> DataFrame:
