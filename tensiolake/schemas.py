@@ -1,4 +1,4 @@
-"""Declared schemas of the raw extracts and the column contracts of the stored tables.
+"""Declared schemas of the raw extracts and the column layouts of the stored tables.
 
 Raw extracts arrive as text (read from CSV files and a catalog workbook); only the
 encounter key is an integer. Declaring the schema up front means no inference pass and

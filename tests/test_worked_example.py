@@ -20,6 +20,7 @@ def _encounter(eid, patient, date, region, district, sex, age, pressure):
 
 @pytest.fixture(scope="module")
 def example(spark):
+    # Made-up visits, lines and catalog names for the test.
     enc = spark.createDataFrame([
         _encounter(1, "A", "20230110", "LIMA", SJM, "FEMENINO", "64", ("150", "95")),
         _encounter(2, "A", "20230209", "LIMA", "San Juan de Miraflores", "FEMENINO", "64", None),
