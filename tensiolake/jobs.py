@@ -73,7 +73,8 @@ class Layers:
 
     @property
     def features(self) -> DataFrame:
-        return self._get("features", lambda: gold.visit_features(self.consolidated))
+        return self._get("features", lambda: gold.visit_features(self.consolidated,
+                                                                 encounters=self.encounters))
 
 
 # -- Bronze -----------------------------------------------------------------------------

@@ -52,20 +52,31 @@ def hot_entities(df: DataFrame, entity: str, threshold: int = HOT_ENTITY_ROWS,
             .select(F.col(entity).alias("_hot_entity"), F.lit(True).alias("_hot")))
 
 
-def _mark_hot(df: DataFrame, entity: str, threshold: int, max_hot: int) -> DataFrame:
-    hot = F.broadcast(hot_entities(df, entity, threshold, max_hot))
-    marked = df.join(hot, df[entity].eqNullSafe(hot["_hot_entity"]), "left")
-    return marked.drop("_hot_entity").withColumn("_hot", F.coalesce("_hot", F.lit(False)))
+def _mark_hot(df: DataFrame, entity: str, threshold: int, max_hot: int,
+              hot: DataFrame | None) -> DataFrame:
+    """Add ``_ek`` (the entity wrapped in a struct, so NULL is an ordinary join and
+    partition value) and ``_hot`` (the entity is in the bounded hot list)."""
+    hot = hot if hot is not None else hot_entities(df, entity, threshold, max_hot)
+    hot = F.broadcast(hot.select(F.struct(F.col("_hot_entity").alias("e")).alias("_hk"), "_hot"))
+    keyed = df.withColumn("_ek", F.struct(F.col(entity).alias("e")))
+    marked = keyed.join(hot, keyed["_ek"] == hot["_hk"], "left").drop("_hk")
+    return marked.withColumn("_hot", F.coalesce("_hot", F.lit(False)))
 
 
 def previous_values(df: DataFrame, entity: str, key: Column, values: dict[str, Column],
                     split: Column | None = None, hot_threshold: int = HOT_ENTITY_ROWS,
-                    max_hot: int = MAX_HOT_ENTITIES) -> DataFrame:
+                    max_hot: int = MAX_HOT_ENTITIES, hot: DataFrame | None = None) -> DataFrame:
     """Add, for each row, ``values`` evaluated on the row just before it in ``key`` order
     within its ``entity`` (NULL entity is one group); NULL when there is no row before.
 
-    ``split`` must never decrease along ``key`` (NULLs first); it is used to cut hot
-    entities into segments. Without it every entity is windowed whole.
+    ``split`` must never decrease along ``key`` (NULLs first); it cuts hot entities into
+    segments. ``hot`` may pass the hot-entity list (as from :func:`hot_entities`) when a
+    cheaper input than ``df`` gives the same counts. Without ``split`` every entity is
+    windowed whole.
+
+    One window runs over ``(entity, segment)``, the segment being NULL for ordinary
+    entities; the first row of each hot segment then takes its values from the last row
+    of the previous segment, joined on the same keys so the rows are not shuffled again.
     """
     names = list(values)
     keyed = df.withColumn("_key", key)
@@ -73,60 +84,46 @@ def previous_values(df: DataFrame, entity: str, key: Column, values: dict[str, C
         w = Window.partitionBy(entity).orderBy("_key")
         return keyed.withColumns({n: F.lag(e).over(w) for n, e in values.items()}).drop("_key")
 
-    marked = _mark_hot(keyed, entity, hot_threshold, max_hot).withColumn(
-        "_seg", F.when(F.col("_hot"), split))
-
-    normal = marked.where(~F.col("_hot"))
-    w = Window.partitionBy(entity).orderBy("_key")
-    normal_out = normal.withColumns({n: F.lag(e).over(w) for n, e in values.items()})
-
-    hot = marked.where(F.col("_hot"))
-    w_seg = Window.partitionBy(entity, "_seg").orderBy("_key")
-    hot_w = (hot.withColumns({n: F.lag(e).over(w_seg) for n, e in values.items()})
-             .withColumn("_first", F.row_number().over(w_seg) == 1))
-    seg_last = (hot.groupBy(entity, "_seg")
-                .agg(F.max_by(F.struct(*[e.alias(n) for n, e in values.items()]), "_key")
-                     .alias("_last")))
-    seg_prev = (seg_last
-                .withColumn("_prev", F.lag("_last").over(Window.partitionBy(entity).orderBy("_seg")))
-                .select(F.col(entity).alias("_pe"), F.col("_seg").alias("_ps"), "_prev"))
-    hot_out = hot_w.join(seg_prev, hot_w[entity].eqNullSafe(seg_prev["_pe"])
-                         & hot_w["_seg"].eqNullSafe(seg_prev["_ps"]), "left")
-    hot_out = hot_out.withColumns(
+    marked = _mark_hot(keyed, entity, hot_threshold, max_hot, hot).withColumn(
+        "_seg", F.when(F.col("_hot"), F.struct(split.alias("s"))))
+    w = Window.partitionBy("_ek", "_seg").orderBy("_key")
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    windowed = (marked.withColumns({n: F.lag(e).over(w) for n, e in values.items()})
+                .withColumn("_first", F.col("_hot") & (F.row_number().over(w) == 1))
+                .withColumn("_last", F.when(F.col("_hot"), F.last(
+                    F.struct(*[e.alias(n) for n, e in values.items()])).over(whole))))
+    boundary = (windowed.where(F.col("_first")).select("_ek", "_seg", "_last")
+                .withColumn("_prev", F.lag("_last").over(Window.partitionBy("_ek").orderBy("_seg")))
+                .drop("_last"))
+    out = windowed.join(boundary, ["_ek", "_seg"], "left")
+    out = out.withColumns(
         {n: F.when(F.col("_first"), F.col("_prev").getField(n)).otherwise(F.col(n)) for n in names})
-    hot_out = hot_out.drop("_first", "_pe", "_ps", "_prev")
-    return normal_out.unionByName(hot_out).drop("_key", "_hot", "_seg")
+    return out.drop("_key", "_ek", "_hot", "_seg", "_first", "_prev", "_last")
 
 
 def recency_rank(df: DataFrame, entity: str, key: Column, out: str = "recency_rank",
                  split: Column | None = None, hot_threshold: int = HOT_ENTITY_ROWS,
-                 max_hot: int = MAX_HOT_ENTITIES) -> DataFrame:
+                 max_hot: int = MAX_HOT_ENTITIES, hot: DataFrame | None = None) -> DataFrame:
     """Number each entity's rows from the last in ``key`` order (1) to the first,
-    without gaps or ties. Hot entities are split on ``split`` as in ``previous_values``."""
+    without gaps or ties. Hot entities are split on ``split`` as in ``previous_values``:
+    a row's rank is its rank inside its segment plus the rows of the later segments."""
     keyed = df.withColumn("_key", key)
     if split is None:
         w = Window.partitionBy(entity).orderBy(F.col("_key").desc())
         return keyed.withColumn(out, F.row_number().over(w)).drop("_key")
 
-    marked = _mark_hot(keyed, entity, hot_threshold, max_hot).withColumn(
-        "_seg", F.when(F.col("_hot"), split))
-    normal = marked.where(~F.col("_hot"))
-    normal_out = normal.withColumn(
-        out, F.row_number().over(Window.partitionBy(entity).orderBy(F.col("_key").desc())))
-
-    hot = marked.where(F.col("_hot"))
-    seg_rank = F.row_number().over(Window.partitionBy(entity, "_seg").orderBy(F.col("_key").desc()))
-    hot_w = hot.withColumn("_in_seg", seg_rank)
-    later = Window.partitionBy(entity).orderBy(F.col("_seg").desc_nulls_last()).rowsBetween(
+    marked = _mark_hot(keyed, entity, hot_threshold, max_hot, hot).withColumn(
+        "_seg", F.when(F.col("_hot"), F.struct(split.alias("s"))))
+    w = Window.partitionBy("_ek", "_seg").orderBy(F.col("_key").desc())
+    ranked = marked.withColumn("_in_seg", F.row_number().over(w))
+    later = Window.partitionBy("_ek").orderBy(F.col("_seg").desc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = (hot.groupBy(entity, "_seg").count()
+    offsets = (marked.where(F.col("_hot")).groupBy("_ek", "_seg").count()
                .withColumn("_offset", F.coalesce(F.sum("count").over(later), F.lit(0)))
-               .select(F.col(entity).alias("_pe"), F.col("_seg").alias("_ps"), "_offset"))
-    hot_out = hot_w.join(offsets, hot_w[entity].eqNullSafe(offsets["_pe"])
-                         & hot_w["_seg"].eqNullSafe(offsets["_ps"]), "left")
-    hot_out = (hot_out.withColumn(out, (F.col("_offset") + F.col("_in_seg")).cast("int"))
-               .drop("_in_seg", "_pe", "_ps", "_offset"))
-    return normal_out.unionByName(hot_out).drop("_key", "_hot", "_seg")
+               .drop("count"))
+    joined = ranked.join(offsets, ["_ek", "_seg"], "left")
+    return (joined.withColumn(out, (F.coalesce("_offset", F.lit(0)) + F.col("_in_seg")).cast("int"))
+            .drop("_key", "_ek", "_hot", "_seg", "_in_seg", "_offset"))
 
 
 def last_per_group(df: DataFrame, group: list[str] | str, key: Column) -> DataFrame:

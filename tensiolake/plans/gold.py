@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tensiolake.operators.history import last_per_group, previous_values
+from tensiolake.operators.history import hot_entities, last_per_group, previous_values
 from tensiolake.operators.lookups import least_name_per_code
 from tensiolake.operators.rollups import (
     attach_summaries, fill_summary_defaults, medication_summary, principal_diagnosis,
@@ -59,14 +59,21 @@ def visit_order():
     return F.struct(F.col("visit_date"), F.col("encounter_id"))
 
 
-def visit_features(consolidated: DataFrame, hot_threshold: int | None = None) -> DataFrame:
+def visit_features(consolidated: DataFrame, hot_threshold: int | None = None,
+                   encounters: DataFrame | None = None) -> DataFrame:
     """Add the previous visit's systolic and diastolic pressure and the days since it.
 
     Visits of a patient (NULL patient codes form one group) are ordered by date with
     NULLs first, then encounter id. Without a previous visit all three are -1; the day
     gap is also -1 when either date is missing.
+
+    ``encounters`` (the Silver encounters the consolidated rows were built from, one row
+    per encounter) lets the hot-patient count read that table instead of the joins.
     """
     kwargs = {} if hot_threshold is None else {"hot_threshold": hot_threshold}
+    if encounters is not None:
+        kwargs["hot"] = hot_entities(encounters, "patient_code",
+                                     **({"threshold": hot_threshold} if hot_threshold is not None else {}))
     with_prev = previous_values(
         consolidated, "patient_code", visit_order(),
         {"prev_systolic": F.col("systolic"), "prev_diastolic": F.col("diastolic"),
