@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tensiolake.functions.names import (
     checked_names, clean_catalog_header, clean_fact_header, clean_sheet_name,
+    fold_upper_accents_lower,
 )
 from tensiolake.schemas import BRONZE_TABLES, RAW_SCHEMAS
 from tensiolake.sources.store import TableStore
@@ -52,12 +53,19 @@ def ingest_facts(store: TableStore, facts: dict[str, DataFrame]) -> DataFrame:
     return store.spark.createDataFrame(report, "bronze_table string, rows bigint, columns int")
 
 
-def publish_sheets(store: TableStore, sheets: dict[str, DataFrame]) -> DataFrame:
+# Column-name styles for published sheets: upper-case cleaned names, or the older style
+# that only strips accents and lower-cases.
+HEADER_STYLES = {"cleaned": clean_catalog_header, "folded_lower": fold_upper_accents_lower}
+
+
+def publish_sheets(store: TableStore, sheets: dict[str, DataFrame],
+                   header_style: str = "cleaned") -> DataFrame:
     """Overwrite one ``dim_<sheet>`` table per sheet (text only, cleaned column names)."""
+    cleaner = HEADER_STYLES[header_style]
     report = []
     for sheet, df in sheets.items():
         table = DIM_PREFIX + clean_sheet_name(sheet)
-        stored = store.overwrite(as_text(df, clean_catalog_header), table)
+        stored = store.overwrite(as_text(df, cleaner), table)
         report.append((table, stored.count(), len(stored.columns)))
     return store.spark.createDataFrame(report, "dim_table string, rows bigint, columns int")
 

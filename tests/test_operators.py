@@ -156,3 +156,17 @@ def test_workbook_job(spark):
     assert got == sorted([("007", "2.5"), ("12", None), ("12", "HIPERTENSIÓN")], key=repr)
     report = jobs.bronze_catalog_ingest(spark, folder)
     assert [tuple(r) for r in report.collect()] == [("dim_diagnostico", 3, 2)]
+
+
+def test_sql_over_views_and_header_styles(spark, layers):
+    from tensiolake.plans.bronze import publish_sheets
+    from tensiolake.sources.views import sql_over_views
+    counted = sql_over_views(spark, {"visits": layers.encounters},
+                             "SELECT count(*) AS n FROM visits WHERE systolic > 0").first()["n"]
+    assert counted == layers.encounters.where("systolic > 0").count()
+    sheet = spark.createDataFrame([("I10", "HTA")], "`CÓDIGO Dx` string, `Nombre` string")
+    store = TableStore(spark)
+    publish_sheets(store, {"Diagnóstico": sheet}, header_style="folded_lower")
+    assert store.read("dim_diagnostico").columns == ["codigo dx", "nombre"]
+    publish_sheets(store, {"Diagnóstico": sheet})
+    assert store.read("dim_diagnostico").columns == ["CDIGO_DX", "NOMBRE"]
