@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tensiolake.functions.parsing import date_from_yyyymmdd, month_start
-from tensiolake.operators.history import last_per_group, latest_versions
+from tensiolake.operators.history import last_per_group
+from tensiolake.plans.incremental import merge_versions as merge_newest
 from tensiolake.plans.silver import shape_encounters, study_district
 from tensiolake.schemas import RAW_SCHEMAS
-from tensiolake.sources.store import BUCKET, TableStore, bucket_of
+from tensiolake.sources.store import TableStore
 
 VERSIONS_TABLE = "stream_encounter_versions"
 PATIENT_TABLE = "stream_latest_visit"
@@ -44,22 +45,9 @@ def encounter_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet
 
 def merge_versions(store: TableStore, batch: DataFrame,
                    buckets: int = VERSION_BUCKETS) -> tuple[DataFrame, DataFrame]:
-    """Merge a batch of raw rows into the stored newest versions.
-
-    Returns ``(incoming, replaced)``: the batch's newest rows and the stored rows of the
-    same encounters before the merge (materialised before the table is rewritten).
-    """
-    incoming = latest_versions(batch).withColumn(BUCKET, bucket_of(["encounter_id"], buckets))
-    if not store.exists(VERSIONS_TABLE):
-        store.overwrite(incoming, VERSIONS_TABLE, partition_by=[BUCKET])
-        empty = store.read_without_buckets(VERSIONS_TABLE).limit(0)
-        return incoming.drop(BUCKET), empty
-    touched = incoming.select(BUCKET).distinct()
-    current = store.read(VERSIONS_TABLE).join(F.broadcast(touched), BUCKET, "left_semi")
-    replaced = store.stage(current.join(incoming.select("encounter_id"), "encounter_id", "left_semi"))
-    newest = latest_versions(current.unionByName(incoming))
-    store.rewrite(store.stage(newest), VERSIONS_TABLE, bucketed=True)
-    return incoming.drop(BUCKET), replaced.drop(BUCKET)
+    """Merge a batch of raw rows into the stored newest versions; returns the batch's
+    newest rows and the stored versions they replaced."""
+    return merge_newest(store, batch, VERSIONS_TABLE, buckets)
 
 
 def silver_from_versions(versions: DataFrame) -> DataFrame:
