@@ -199,14 +199,10 @@ def visit_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return Layers(spark, source_dir).features
 
 
-def _stored_features(spark, source_dir, store):
-    return store.overwrite(Layers(spark, source_dir).features, "gold_visit_features")
-
-
 def gold_history(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """All-visits ML dataset: stored and exported as one CSV file."""
     store = store or TableStore(spark)
-    stored = store.overwrite(gold.gold_history(_stored_features(spark, source_dir, store)),
+    stored = store.overwrite(gold.gold_history(Layers(spark, source_dir).features),
                              GOLD_HISTORY_TABLE)
     export_csv(stored, store.path("exports/history_csv"))
     return stored
@@ -215,7 +211,7 @@ def gold_history(spark: SparkSession, source_dir: str, store: TableStore | None
 def gold_latest(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Latest-visit ML dataset: stored and exported as one CSV file."""
     store = store or TableStore(spark)
-    stored = store.overwrite(gold.gold_latest(_stored_features(spark, source_dir, store)),
+    stored = store.overwrite(gold.gold_latest(Layers(spark, source_dir).features),
                              GOLD_LATEST_TABLE)
     export_csv(stored, store.path("exports/latest_csv"))
     return stored
