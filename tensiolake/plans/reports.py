@@ -162,6 +162,17 @@ def visit_gap_distribution(features: DataFrame) -> DataFrame:
     return counts.withColumn("share", _share(counts, "visits"))
 
 
+def row_count(df: DataFrame) -> DataFrame:
+    """One row with the number of rows of ``df`` (a partially aggregated count)."""
+    return df.agg(F.count("*").alias("rows"))
+
+
+def preview(df: DataFrame, order: list[str], n: int = 5) -> DataFrame:
+    """The first ``n`` rows in a fixed order, so a preview is the same on every run (a
+    top-n per task, merged; the table is never sorted as a whole)."""
+    return df.orderBy(*order).limit(n)
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the reports above, over the raw tables.
 

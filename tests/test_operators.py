@@ -170,3 +170,13 @@ def test_sql_over_views_and_header_styles(spark, layers):
     assert store.read("dim_diagnostico").columns == ["codigo dx", "nombre"]
     publish_sheets(store, {"Diagnóstico": sheet})
     assert store.read("dim_diagnostico").columns == ["CDIGO_DX", "NOMBRE"]
+
+
+def test_row_count_and_preview(spark, layers):
+    from tensiolake.plans.reports import preview, row_count
+    features = layers.features
+    assert row_count(features).first()["rows"] == features.count()
+    first = preview(features, ["encounter_id"]).collect()
+    smallest = sorted(r[0] for r in features.select("encounter_id").collect())[:5]
+    assert [r["encounter_id"] for r in first] == smallest
+    assert [tuple(r) for r in preview(features, ["encounter_id"]).collect()] == [tuple(r) for r in first]
