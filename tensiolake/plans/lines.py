@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tensiolake.functions.parsing import money_sum, month_start
-from tensiolake.operators.lookups import least_name_per_code, lookup
+from tensiolake.operators.lookups import bounded_broadcast, least_name_per_code, lookup
 from tensiolake.operators.pairs import pair_counts
 from tensiolake.operators.rollups import (
     medication_summary as _medication_summary, principal_diagnosis as _principal_diagnosis,
@@ -115,9 +115,10 @@ def comorbidities(encounters: DataFrame, diagnoses: DataFrame, diagnosis_catalog
                      .join(encounters.where(F.col("patient_code").isNotNull())
                            .select("encounter_id", "patient_code"), "encounter_id")
                      .select("patient_code", "diag_code").distinct())
-    index_patients = (patient_codes.join(F.broadcast(index_codes), "diag_code", "left_semi")
+    index_codes = bounded_broadcast(index_codes)
+    index_patients = (patient_codes.join(index_codes, "diag_code", "left_semi")
                       .select("patient_code").distinct())
-    others = (patient_codes.join(F.broadcast(index_codes), "diag_code", "left_anti")
+    others = (patient_codes.join(index_codes, "diag_code", "left_anti")
               .join(index_patients, "patient_code", "left_semi"))
     counts = others.groupBy("diag_code").agg(F.count("*").alias("patients"))
     return lookup(counts, names, "diag_code").select("diag_code", "diagnosis_name", "patients")

@@ -99,7 +99,7 @@ class TableStore:
         target = self.read(name)
         if buckets:
             touched = remove.select(BUCKET).unionByName(rows.select(BUCKET)).distinct()
-            target = target.join(F.broadcast(touched), BUCKET, "left_semi")
+            target = target.join(F.broadcast(touched), BUCKET, "left_semi")  # <= buckets rows
         removed = remove.select(*[F.col(k).alias(f"_r_{k}") for k in keys]).distinct()
         cond = None
         for k in keys:

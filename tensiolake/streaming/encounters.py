@@ -112,7 +112,7 @@ def monthly_visits_stream(stream: DataFrame, store: TableStore, checkpoint: str)
         silver = silver_from_versions(versions)
         counts = (silver.where(F.col("visit_date").isNotNull())
                   .withColumn("month", month_start("visit_date"))
-                  .join(F.broadcast(touched), "month", "left_semi")
+                  .join(F.broadcast(touched), "month", "left_semi")  # one row per touched month
                   .groupBy("month").agg(F.count("*").alias("visits")))
         store.replace_keys(store.stage(counts), MONTH_TABLE, ["month"], touched)
 
