@@ -52,6 +52,13 @@ def hot_entities(df: DataFrame, entity: str, threshold: int = HOT_ENTITY_ROWS,
             .select(F.col(entity).alias("_hot_entity"), F.lit(True).alias("_hot")))
 
 
+def _none_hot(hot: DataFrame) -> bool:
+    """Whether the hot-entity list is empty (one small job over partially aggregated
+    counts). With no hot entity the plain window is planned, keeping the common plan to a
+    single shuffle and sort."""
+    return hot.limit(1).count() == 0
+
+
 def _mark_hot(df: DataFrame, entity: str, threshold: int, max_hot: int,
               hot: DataFrame | None) -> DataFrame:
     """Add ``_ek`` (the entity wrapped in a struct, so NULL is an ordinary join and
@@ -80,6 +87,10 @@ def previous_values(df: DataFrame, entity: str, key: Column, values: dict[str, C
     """
     names = list(values)
     keyed = df.withColumn("_key", key)
+    if split is not None:
+        hot = hot if hot is not None else hot_entities(df, entity, hot_threshold, max_hot)
+        if _none_hot(hot):
+            split = None
     if split is None:
         w = Window.partitionBy(entity).orderBy("_key")
         return keyed.withColumns({n: F.lag(e).over(w) for n, e in values.items()}).drop("_key")
@@ -108,6 +119,10 @@ def recency_rank(df: DataFrame, entity: str, key: Column, out: str = "recency_ra
     without gaps or ties. Hot entities are split on ``split`` as in ``previous_values``:
     a row's rank is its rank inside its segment plus the rows of the later segments."""
     keyed = df.withColumn("_key", key)
+    if split is not None:
+        hot = hot if hot is not None else hot_entities(df, entity, hot_threshold, max_hot)
+        if _none_hot(hot):
+            split = None
     if split is None:
         w = Window.partitionBy(entity).orderBy(F.col("_key").desc())
         return keyed.withColumn(out, F.row_number().over(w)).drop("_key")
