@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tensiolake.functions.parsing import (
-    COMPACT_DATE_PATTERN, INTEGER_PATTERN, date_from_yyyymmdd, month_index,
+    INTEGER_PATTERN, date_from_yyyymmdd, month_index,
 )
 from tensiolake.operators.lookups import bounded_broadcast
 from tensiolake.plans.silver import STUDY_DISTRICT, STUDY_REGION, study_district

@@ -5,7 +5,6 @@ import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tensiolake.functions.parsing import date_from_yyyymmdd, decimal_from_text, int_from_text
 
