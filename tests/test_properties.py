@@ -59,3 +59,21 @@ def test_medallion_run_counts_and_rerun(spark, small):
     again = {r["artifact"]: r["rows"] for r in jobs.medallion_run(spark, small, store).collect()}
     assert again == report
     assert _rows(store.read("ua_hta_gold_ml")) == _rows(jobs.gold_latest(spark, small))
+
+
+def test_bronze_round_trip(spark, small):
+    from tensiolake.plans.bronze import from_bronze
+    from tensiolake.schemas import BRONZE_TABLES
+    store = TableStore(spark)
+    report = {r["bronze_table"]: (r["rows"], r["columns"])
+              for r in jobs.bronze_fact_ingest(spark, small, store).collect()}
+    for raw_name in FACT_TABLES:
+        raw = raw_table(spark, small, raw_name)
+        stored = store.read(BRONZE_TABLES[raw_name])
+        assert report[BRONZE_TABLES[raw_name]] == (raw.count(), len(raw.columns))
+        assert stored.columns == [c.upper() for c in raw.columns]
+        assert all(t == "string" for _, t in stored.dtypes)
+        assert _rows(from_bronze(stored, raw_name)) == _rows(raw)
+    again = {r["bronze_table"]: (r["rows"], r["columns"])
+             for r in jobs.bronze_fact_ingest(spark, small, store).collect()}
+    assert again == report
