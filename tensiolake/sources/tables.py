@@ -20,8 +20,10 @@ def parquet_scan(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 
 def csv_scan(spark: SparkSession, path: str, schema=None, sep: str = ",") -> DataFrame:
-    """Read header CSV with every column as text (no type inference)."""
-    reader = spark.read.option("header", True).option("sep", sep).option("multiLine", False)
+    """Read header CSV with every column as text (no type inference); padding is kept,
+    and an empty field reads as NULL."""
+    reader = (spark.read.option("header", True).option("sep", sep).option("multiLine", False)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema is not None:
         reader = reader.schema(schema)
     else:

@@ -180,3 +180,20 @@ def test_row_count_and_preview(spark, layers):
     smallest = sorted(r[0] for r in features.select("encounter_id").collect())[:5]
     assert [r["encounter_id"] for r in first] == smallest
     assert [tuple(r) for r in preview(features, ["encounter_id"]).collect()] == [tuple(r) for r in first]
+
+
+def test_csv_scan_reads_text(spark):
+    from tensiolake.schemas import RAW_SCHEMAS
+    from tensiolake.sources.tables import csv_scan
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up extract rows for the test, with padding, decimals and empty values.
+    with open(os.path.join(folder, "extract.csv"), "w", encoding="utf-8") as f:
+        f.write("a,b,c,d,e\n1,A, 64 ,2.5,\n2,,64.0,7,x\n")
+    df = csv_scan(spark, folder)
+    assert df.columns == ["a", "b", "c", "d", "e"]
+    assert all(t == "string" for _, t in df.dtypes)
+    got = sorted((tuple(r) for r in df.collect()), key=repr)
+    assert got == sorted([("1", "A", " 64 ", "2.5", None), ("2", None, "64.0", "7", "x")], key=repr)
+    typed = csv_scan(spark, folder, schema=RAW_SCHEMAS["procedure_catalog"].add("x", "string")
+                     .add("y", "string").add("z", "string"))
+    assert typed.columns == ["proc_code", "proc_name", "x", "y", "z"]
