@@ -6,10 +6,11 @@ These run on schema metadata (a handful of strings per file), not on data rows.
 from __future__ import annotations
 
 import re
-import unicodedata
 
 # Accented letters folded when sheet names become table names.
 SHEET_ACCENT_FOLD = {"á": "a", "é": "e", "í": "i", "ó": "o", "ú": "u", "ñ": "n"}
+# Accented capitals whose letter the older header style keeps.
+CAPITAL_ACCENT_FOLD = str.maketrans("ÁÉÍÓÚÑ", "AEIOUN")
 
 
 def clean_fact_header(name: str) -> str:
@@ -36,11 +37,9 @@ def clean_sheet_name(name: str) -> str:
 
 
 def fold_upper_accents_lower(name: str) -> str:
-    """Older catalog style: strip accents from letters, then lower-case (``'CÓDIGO'`` to
-    ``'codigo'``)."""
-    decomposed = unicodedata.normalize("NFKD", name)
-    plain = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-    return plain.lower()
+    """Older catalog style: like :func:`clean_catalog_header`, but accented capitals keep their
+    letter and the result is lower-case (``' CÓDIGO Dx. '`` to ``'codigo_dx'``)."""
+    return clean_catalog_header(name.translate(CAPITAL_ACCENT_FOLD)).lower()
 
 
 def checked_names(names: list[str], cleaner) -> list[str]:

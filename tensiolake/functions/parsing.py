@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# ``\z`` is the very end; ``$`` would also match before a final line break.
 # An optional sign followed by digits, after trimming spaces.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # An optional sign, digits, and optionally a point followed by digits.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Exactly eight digits, read as yyyyMMdd.
-COMPACT_DATE_PATTERN = r"^[0-9]{8}$"
+COMPACT_DATE_PATTERN = r"^[0-9]{8}\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -59,6 +60,13 @@ def month_index(c: str | Column) -> Column:
 
 
 def money_sum(c: str | Column) -> Column:
-    """Sum of money values, added as fixed-point decimals so the total does not depend on
-    the order rows arrive in (floating-point addition does), returned as a double."""
-    return F.sum(_col(c).cast("decimal(18,4)")).cast("double")
+    """Sum of money values as a double, NULL if there is none.
+
+    Values are added as fixed-point decimals, so the total does not depend on the order rows
+    arrive in (floating-point addition does). What a value has beyond ten decimals, or all of one
+    too large for a decimal, is added as floating point.
+    """
+    value = _col(c).cast("double")
+    fixed = value.try_cast("decimal(28,10)")
+    rest = value - F.coalesce(fixed.cast("double"), F.lit(0.0))
+    return F.coalesce(F.sum(fixed).cast("double"), F.lit(0.0)) + F.sum(rest)

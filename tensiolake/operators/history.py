@@ -33,14 +33,14 @@ def latest_versions(encounters: DataFrame, keep: Column | None = None,
     With ``keep``, only keys whose *latest* version satisfies ``keep`` are returned. The
     filter runs before the wide shuffle (so it can reach the scan), and a narrow
     ``(key, max(version))`` aggregate removes keys whose kept row is not their latest.
-    Rows equal in ``(key, version)`` are copies, so removing exact repeats (a hash
-    aggregation on the row, no sort) leaves one row per key.
+    Rows equal in ``(key, version)`` are copies, of which one is kept; grouping by these two
+    lets columns that nobody asks for be left out of the scan and the shuffle.
     """
     newest = (encounters.groupBy(key).agg(F.max(version).alias("_newest"))
               .withColumnRenamed(key, "_newest_key"))
     rows = encounters if keep is None else encounters.where(keep)
     cond = (rows[key] == newest["_newest_key"]) & (rows[version] >= newest["_newest"])
-    return rows.join(newest, cond, "left_semi").distinct()
+    return rows.join(newest, cond, "left_semi").dropDuplicates([key, version])
 
 
 def hot_entities(df: DataFrame, entity: str, threshold: int = HOT_ENTITY_ROWS,

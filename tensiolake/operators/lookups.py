@@ -2,9 +2,8 @@
 
 Catalog keys are not guaranteed unique, and a duplicated code would multiply the fact
 rows it matches. Every lookup therefore first reduces a catalog to one row per code
-(keeping the least name in code-point order) and then left-joins it. Catalogs are small
-dimension tables: they are broadcast only after their reduced row count has been checked
-against a bound; above it the join falls back to a regular shuffle join.
+(keeping the least name in code-point order) and then left-joins it. Spark broadcasts a catalog
+if its measured size allows, else it joins by shuffle.
 """
 
 from __future__ import annotations
@@ -12,14 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of catalog rows shipped to every task as a broadcast table.
-MAX_BROADCAST_ROWS = 200_000
-
-
-# Outcome of the size check per dimension plan, so a plan used by several jobs of one
-# process is counted once.
-_SMALL_ENOUGH: dict[tuple[int, int], bool] = {}
-
 
 def least_name_per_code(catalog: DataFrame, code: str, name: str,
                         code_alias: str | None = None, name_alias: str | None = None) -> DataFrame:
@@ -29,25 +20,10 @@ def least_name_per_code(catalog: DataFrame, code: str, name: str,
             .agg(F.min(name).alias(name_alias or name)))
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast when it holds at most ``max_rows`` rows.
-
-    The row count is measured once per plan (a small job on a dimension table). Above the bound the
-    DataFrame is returned unmarked and Spark plans a shuffle join, with adaptive
-    execution still free to broadcast it if the runtime size turns out small.
-    """
-    key = (dim.semanticHash(), max_rows)
-    if key not in _SMALL_ENOUGH:
-        _SMALL_ENOUGH[key] = dim.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(dim) if _SMALL_ENOUGH[key] else dim
-
-
-def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str | None = None,
-           max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str | None = None) -> DataFrame:
     """Left lookup of ``dim`` columns onto ``fact``; keys are compared as exact text."""
     dim_key = dim_key or fact_key
-    small = bounded_broadcast(dim, max_rows)
     if dim_key == fact_key:
-        return fact.join(small, fact_key, "left")
-    joined = fact.join(small, fact[fact_key] == small[dim_key], "left")
-    return joined.drop(small[dim_key])
+        return fact.join(dim, fact_key, "left")
+    joined = fact.join(dim, fact[fact_key] == dim[dim_key], "left")
+    return joined.drop(dim[dim_key])

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tensiolake.functions.parsing import (
     INTEGER_PATTERN, date_from_yyyymmdd, month_index,
 )
-from tensiolake.operators.lookups import bounded_broadcast
 from tensiolake.plans.silver import STUDY_DISTRICT, STUDY_REGION, study_district
 from tensiolake.schemas import CATALOG_KEYS, ENCOUNTER_COLUMNS, LINE_CATALOG
 
@@ -104,7 +103,7 @@ def catalog_misses(lines: dict[str, DataFrame], catalogs: dict[str, DataFrame])
         code, _ = CATALOG_KEYS[catalog]
         codes = catalogs[catalog].select(code).distinct()
         missing = (df.where(F.col(code).isNotNull())
-                   .join(bounded_broadcast(codes), code, "left_anti"))
+                   .join(codes, code, "left_anti"))
         parts.append(missing.groupBy(F.col(code).alias("code")).agg(F.count("*").alias("lines"))
                      .select(F.lit(table).alias("table_name"), "code", "lines"))
     return reduce(DataFrame.unionByName, parts)

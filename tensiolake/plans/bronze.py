@@ -53,8 +53,8 @@ def ingest_facts(store: TableStore, facts: dict[str, DataFrame]) -> DataFrame:
     return store.spark.createDataFrame(report, "bronze_table string, rows bigint, columns int")
 
 
-# Column-name styles for published sheets: upper-case cleaned names, or the older style
-# that only strips accents and lower-cases.
+# Column-name styles for published sheets: upper-case cleaned names, or the older
+# lower-case style.
 HEADER_STYLES = {"cleaned": clean_catalog_header, "folded_lower": fold_upper_accents_lower}
 
 
@@ -63,8 +63,9 @@ def publish_sheets(store: TableStore, sheets: dict[str, DataFrame],
     """Overwrite one ``dim_<sheet>`` table per sheet (text only, cleaned column names)."""
     cleaner = HEADER_STYLES[header_style]
     report = []
-    for sheet, df in sheets.items():
-        table = DIM_PREFIX + clean_sheet_name(sheet)
+    # two sheets that clean to one table name would replace each other
+    tables = checked_names(list(sheets), clean_sheet_name)
+    for (_, df), table in zip(sheets.items(), (DIM_PREFIX + t for t in tables)):
         stored = store.overwrite(as_text(df, cleaner), table)
         report.append((table, stored.count(), len(stored.columns)))
     return store.spark.createDataFrame(report, "dim_table string, rows bigint, columns int")

@@ -7,7 +7,6 @@ Rows are split by patient so a patient's visits never sit on both sides.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -34,27 +33,25 @@ def _prepared(features: DataFrame) -> DataFrame:
     return filled.fillna("unknown", subset=CATEGORICAL)
 
 
-def destination_model(num_trees: int = 40, max_depth: int = 8, seed: int = 7) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep")
-                for c in CATEGORICAL if c != "principal_diagnosis"]
-    label = StringIndexer(inputCol=LABEL, outputCol="label", handleInvalid="error")
-    assembler = VectorAssembler(inputCols=[f"{c}_idx" for c in CATEGORICAL
-                                           if c != "principal_diagnosis"] + NUMERIC,
-                                outputCol="features", handleInvalid="keep")
-    forest = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=num_trees,
-                                    maxDepth=max_depth, maxBins=64, seed=seed)
-    return Pipeline(stages=indexers + [label, assembler, forest])
-
-
 def destination_classifier(features: DataFrame, num_trees: int = 40, max_depth: int = 8,
                            seed: int = 7) -> DataFrame:
     """Train on rows outside the held-out patients with a known destination, predict
-    every held-out row: ``(encounter_id, predicted_destination)``."""
+    every held-out row: ``(encounter_id, predicted_destination)``.
+
+    Categories are indexed in one pass; the forest gets as many bins as the largest has values.
+    """
     data = _prepared(features)
     train = data.where(~held_out_patients() & F.col(LABEL).isNotNull())
     test = data.where(held_out_patients())
-    model = destination_model(num_trees, max_depth, seed).fit(train)
-    labels = model.stages[-3].labels
-    scored = model.transform(test)
-    decode = IndexToString(inputCol="prediction", outputCol="predicted_destination", labels=labels)
+    named = [c for c in CATEGORICAL if c != "principal_diagnosis"]
+    indexed = [f"{c}_idx" for c in named]
+    indexer = StringIndexer(inputCols=named, outputCols=indexed, handleInvalid="keep").fit(train)
+    label = StringIndexer(inputCol=LABEL, outputCol="label", handleInvalid="error").fit(train)
+    bins = max(64, 1 + max(len(values) for values in indexer.labelsArray))
+    assembler = VectorAssembler(inputCols=indexed + NUMERIC, outputCol="features", handleInvalid="keep")
+    forest = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=num_trees,
+                                    maxDepth=max_depth, maxBins=bins, seed=seed)
+    model = forest.fit(assembler.transform(label.transform(indexer.transform(train))))
+    scored = model.transform(assembler.transform(indexer.transform(test)))
+    decode = IndexToString(inputCol="prediction", outputCol="predicted_destination", labels=label.labels)
     return decode.transform(scored).select("encounter_id", "predicted_destination")

@@ -46,6 +46,11 @@ def consolidated_encounters(encounters: DataFrame, diagnoses: DataFrame,
 
     Inputs are Silver tables and raw catalogs.
     """
+    # only lines of these encounters matter, and they are few of all regions' lines
+    ids = encounters.select("encounter_id")
+    diagnoses, medications, procedures, supplies = (
+        lines.join(ids, "encounter_id", "left_semi")
+        for lines in (diagnoses, medications, procedures, supplies))
     principal = principal_diagnosis(diagnoses, diagnosis_names(diagnosis_catalog)).drop("diag_code")
     joined = attach_summaries(
         encounters, principal,

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tensiolake.operators.lookups import bounded_broadcast, least_name_per_code
+from tensiolake.operators.lookups import least_name_per_code
 from tensiolake.plans.silver import SILVER_DIAGNOSES_SQL, SILVER_ENCOUNTERS_WIDE_SQL
 from tensiolake.sources.store import read_path_table
 
@@ -35,7 +35,7 @@ def patient_day_history(wide: DataFrame, diagnoses: DataFrame,
     names = least_name_per_code(diagnosis_catalog, "diag_code", "diag_name",
                                 name_alias="diagnosis_name")
     coded = diagnoses.where(F.col("diag_code").isNotNull()).join(
-        bounded_broadcast(names), "diag_code", "inner")
+        names, "diag_code", "inner")
     pairs = (wide.where(F.col("patient_code").isNotNull() & F.col("visit_date").isNotNull())
              .join(coded.select("encounter_id", "diag_code", "diag_type", "diagnosis_name"),
                    "encounter_id"))

@@ -35,7 +35,7 @@ class TableStore:
             database = database or f"encounter_lake_{run[:12]}"
         self.root = root.rstrip("/")
         self.database = database or "encounter_lake"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
 
     # -- naming ---------------------------------------------------------------------
     def path(self, name: str) -> str:

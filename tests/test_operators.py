@@ -167,7 +167,7 @@ def test_sql_over_views_and_header_styles(spark, layers):
     sheet = spark.createDataFrame([("I10", "HTA")], "`CÓDIGO Dx` string, `Nombre` string")
     store = TableStore(spark)
     publish_sheets(store, {"Diagnóstico": sheet}, header_style="folded_lower")
-    assert store.read("dim_diagnostico").columns == ["codigo dx", "nombre"]
+    assert store.read("dim_diagnostico").columns == ["codigo_dx", "nombre"]
     publish_sheets(store, {"Diagnóstico": sheet})
     assert store.read("dim_diagnostico").columns == ["CDIGO_DX", "NOMBRE"]
 
@@ -183,6 +183,8 @@ def test_row_count_and_preview(spark, layers):
 
 
 def test_csv_scan_reads_text(spark):
+    from pyspark.sql.types import StringType, StructField, StructType
+
     from tensiolake.schemas import RAW_SCHEMAS
     from tensiolake.sources.tables import csv_scan
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -194,6 +196,35 @@ def test_csv_scan_reads_text(spark):
     assert all(t == "string" for _, t in df.dtypes)
     got = sorted((tuple(r) for r in df.collect()), key=repr)
     assert got == sorted([("1", "A", " 64 ", "2.5", None), ("2", None, "64.0", "7", "x")], key=repr)
-    typed = csv_scan(spark, folder, schema=RAW_SCHEMAS["procedure_catalog"].add("x", "string")
-                     .add("y", "string").add("z", "string"))
+    typed = csv_scan(spark, folder, schema=StructType(RAW_SCHEMAS["procedure_catalog"].fields + [
+        StructField(name, StringType()) for name in "xyz"]))
     assert typed.columns == ["proc_code", "proc_name", "x", "y", "z"]
+
+
+def test_money_keeps_small_and_huge_amounts(spark):
+    from tensiolake.functions.parsing import int_from_text, money_sum
+    amounts = spark.createDataFrame([(1, 0.00004), (1, 0.00004), (2, 1e15), (2, 0.25), (3, 1e30), (4, None), (5, 1e-12)],
+                                    "k int, v double")
+    total = {r.k: r.v for r in amounts.groupBy("k").agg(money_sum("v").alias("v")).collect()}
+    assert total == {1: 0.00008, 2: 1e15 + 0.25, 3: 1e30, 4: None, 5: 1e-12}
+    texts = spark.createDataFrame([("64\n",), (" 64 ",)], "t string")
+    assert [r[0] for r in texts.select(int_from_text("t")).collect()] == [None, 64]
+
+
+def test_sheets_with_one_table_name_are_refused(spark):
+    from tensiolake.plans.bronze import publish_sheets
+    sheet = spark.createDataFrame([("1", "a")], "Code string, Name string")
+    with pytest.raises(ValueError):
+        publish_sheets(TableStore(spark), {"Insumos": sheet, "INSUMOS ": sheet})
+
+
+def test_store_takes_a_root_without_database(spark):
+    from tensiolake.session import work_root
+    store = TableStore(spark, root=work_root(spark))
+    assert store.overwrite(spark.range(3), "three_rows").count() == 3
+
+
+def test_report_reads_only_its_columns(spark, layers, sf001):
+    from tensiolake import jobs
+    plan = jobs.pressure_by_age_band(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "staff_type" not in plan and "systolic" in plan
