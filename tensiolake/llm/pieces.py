@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Units a task remembers; beyond it, it starts anew.
-REMEMBERED = 300_000
-BLOCK_CHARS = 1 << 22
+REMEMBERED = 200_000
+BLOCK_CHARS = 1 << 21
 #: What a character without a piece costs more than the worst piece; it is written as bytes.
 UNKNOWN_COST = 10.0
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -90,7 +90,7 @@ class PieceModel:
         text = b"".join(map(self.written.__getitem__, ids)).decode("utf-8", "replace")
         return text.removeprefix(self.prefix)
 
-    @lru_cache(maxsize=50_000)
+    @lru_cache(maxsize=10_000)
     def best(self, unit: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
         """The n best segmentations of a unit as (score, ids), best first.
 
