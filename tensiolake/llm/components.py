@@ -20,6 +20,15 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def small_side(df: DataFrame, most: int = 100_000) -> DataFrame:
+    """``df``, stored and counted, to be broadcast in a join if it has at most ``most`` (narrow) rows.
+
+    The other side then need not be shuffled; with more rows, Spark joins by shuffle.
+    """
+    df = stored(df)
+    return F.broadcast(df) if df.count() <= most else df
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (a, b); component is its smallest node.
 

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tensiolake.llm.components import runs, stored
+from tensiolake.llm.components import runs, small_side, stored
 
 OPENING = "WARC/1.1\r\n"
 BLANK_LINE = "\r\n\r\n"
@@ -34,7 +34,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
                         F.octet_length(html).cast("long").alias("size"), F.sha1(html.cast("binary")).alias("digest"))
     equal = (rows.where(f"size >= {REVISIT_BYTES}").groupBy("digest")
              .agg(F.max("page_id").alias("kept"), F.count("*").alias("n")).where("n > 1").select("digest", "kept"))
-    rows = rows.join(equal, "digest", "left").withColumn(
+    rows = rows.join(small_side(equal), "digest", "left").withColumn(
         "revisit", F.coalesce((F.col("size") >= REVISIT_BYTES) & F.col("kept").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("kept")), F.lit(False)))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), "size", F.lit(BLANK_LINE))
     block = F.concat(http, F.when(F.col("revisit"), "").otherwise(F.col("html")))
@@ -80,7 +80,8 @@ def _cuts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def find_records(cuts: DataFrame) -> DataFrame:
-    """(file, stretch, seq, at, record) of each cut: where it starts and the true record it belongs to."""
+    """(file, stretch, seq, at, record) of each cut: where it starts and the true record it belongs to
+    (null before the first record)."""
     head = F.substring_index("value", BLANK_LINE, 1)
     length = F.regexp_extract(head, r"(?i)(?:^|\r\n)content-length: *([0-9]{1,18}) *(?:\r\n|$)", 1).try_cast("long")
     cuts = stored(cuts.select("file", "stretch", "seq", (F.octet_length("value") + len(OPENING)).cast("long").alias("size"),
@@ -114,8 +115,8 @@ def find_records(cuts: DataFrame) -> DataFrame:
     # a record may reach into later stretches
     last = Window.partitionBy("file").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     carried = found.groupBy("file", "stretch").agg(F.max("record").alias("last")).select("file", "stretch", F.max("last").over(last).alias("carried"))
-    return found.join(carried, ["file", "stretch"]).select(
-        "file", "stretch", "seq", "at", F.when(F.col("record") >= 0, F.col("record")).otherwise(F.col("carried")).alias("record")).where("record >= 0")
+    record = F.when(F.col("record") >= 0, F.col("record")).when(F.col("carried") >= 0, F.col("carried"))
+    return found.join(carried, ["file", "stretch"]).select("file", "stretch", "seq", "at", record.alias("record"))
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,13 +125,15 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     A revisit has no payload of its own; its length and digest are those its headers give.
     """
-    places = find_records(_cuts(spark, folder))
+    places = stored(find_records(_cuts(spark, folder)))
     parts = places.groupBy("file", "record").agg(F.count("*").alias("parts"))
-    places = stored(places.join(parts, ["file", "record"]))
-    found = _cuts(spark, folder).join(places, ["file", "stretch", "seq"])
-    joined = found.where("parts > 1").groupBy("file", "record").agg(F.array_sort(F.collect_list(F.struct("at", "value"))).alias("all"))
+    # most cuts are whole records; only the others are looked up
+    others = small_side(places.join(parts, ["file", "record"], "left").where("record is null or parts > 1")
+                        .select("file", "stretch", "seq", "at", "record"))
+    cuts, cut = _cuts(spark, folder), ["file", "stretch", "seq"]
+    joined = cuts.join(others.where("record is not null"), cut).groupBy("file", "record").agg(F.array_sort(F.collect_list(F.struct("at", "value"))).alias("all"))
     joined = joined.select(F.array_join(F.transform("all", lambda p: p["value"]), OPENING).alias("value"))
-    whole = found.where("parts = 1").select("value").unionAll(joined)
+    whole = cuts.join(others, cut, "left_anti").select("value").unionAll(joined)
 
     def field(text, name, value):
         return F.regexp_extract(text, rf"(?i)(?:^|\r\n){name}: *{value}", 1)
