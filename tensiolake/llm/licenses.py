@@ -27,12 +27,13 @@ def _places(words: str, phrase: str) -> str:
     return f"filter(sequence(0, size({words}) - 1), i -> {same})"
 
 
-def _finds(rule_list: list[Rule]) -> Column:
-    """Array of (label, priority, certainty, start, end) of every rule's matches in ``joined``."""
+def _finds(rule_list: list[Rule]) -> tuple[Column, Column]:
+    """Every rule's matches in ``joined`` as (label, priority, certainty, start, end), and the rules to try,
+    which the first expects in ``tried_rules``."""
     table = F.array(*(F.struct(*(F.lit(v).alias(k) for k, v in r._asdict().items())) for r in rule_list))
     tried = F.filter(table, lambda r: F.contains("joined", r["keyword"]))
     # the text is cut before each match; blanks before a cut number its word
-    found = """transform(tried, r -> aggregate(
+    found = """transform(tried_rules, r -> aggregate(
         split(joined, concat('(?<= )(?=(?:', r.pattern, ') )')),
         named_struct('at', -1, 'first', true, 'found', cast(array() as array<struct<start: int, end: int>>)),
         (a, part) -> named_struct('at', a.at + char_length(regexp_replace(part, '[^ ]+', '')), 'first', false,
@@ -40,7 +41,7 @@ def _finds(rule_list: list[Rule]) -> Column:
                 char_length(regexp_replace(regexp_extract(part, concat('^(?:', r.pattern, ')(?= )'), 0), '[^ ]+', '')))))),
         a -> transform(a.found, f -> named_struct('label', r.label, 'priority', r.priority, 'certainty', r.certainty,
                                                   'start', f.start, 'end', f.end))))"""
-    return F.flatten(F.expr(found.replace("tried", "tried_rules"))), tried
+    return F.flatten(F.expr(found)), tried
 
 
 def scan_licenses(docs: DataFrame, rule_list: list[Rule] | None = None) -> DataFrame:
