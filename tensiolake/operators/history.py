@@ -4,15 +4,13 @@ first/last rows of a group.
 Ordering inside an entity (a patient) is given as an orderable struct ``key`` whose
 natural ascending order is the wanted order (Spark orders NULL struct fields first).
 
-Skew. One entity may hold a large share of all rows (the group of visits without a
-patient code is the usual suspect). A window partitioned by the entity would sort that
-whole group inside one task. ``previous_values`` and ``recency_rank`` therefore find the
-hot entities first (a partially aggregated count, capped to a bounded broadcast list),
-and split each hot entity into contiguous segments of a ``split`` column that follows
-the key order (the visit date). Each segment is windowed on its own; the values that
-cross a segment boundary come from a small per-segment summary table. Rows of ordinary
-entities take the plain window path. Group-level picks (first/last row) are aggregates
-and never need splitting.
+Skew. Visits without a patient code form one group, which may hold a large share of all
+rows, and a window over it would sort them in one task. ``previous_values`` and
+``recency_rank`` therefore always cut that group into contiguous segments that follow the
+key order, window each segment on its own, and carry what crosses a boundary through a
+small table with one row per segment. Patients with a code have a person's number of
+visits and are windowed whole. Group-level picks (first/last row) are aggregates and need
+no splitting.
 """
 
 from __future__ import annotations
@@ -20,12 +18,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# An entity with more rows than this is split into segments before windowing.
-HOT_ENTITY_ROWS = 2_000_000
-# At most this many hot entities are split (the most frequent first); the list is broadcast.
-MAX_HOT_ENTITIES = 10_000
-
-
 def latest_versions(encounters: DataFrame, keep: Column | None = None,
                     key: str = "encounter_id", version: str = "cutoff_date") -> DataFrame:
     """The latest version (greatest ``version`` text) of each ``key``, one row per key.
@@ -43,102 +35,56 @@ def latest_versions(encounters: DataFrame, keep: Column | None = None,
     return rows.join(newest, cond, "left_semi").dropDuplicates([key, version])
 
 
-def hot_entities(df: DataFrame, entity: str, threshold: int = HOT_ENTITY_ROWS,
-                 max_hot: int = MAX_HOT_ENTITIES) -> DataFrame:
-    """Entities with more than ``threshold`` rows, at most ``max_hot`` of them (largest
-    first), as ``(_hot_entity, _hot)`` rows ready for a broadcast join."""
-    return (df.groupBy(entity).count().where(F.col("count") > threshold)
-            .orderBy(F.col("count").desc()).limit(max_hot)
-            .select(F.col(entity).alias("_hot_entity"), F.lit(True).alias("_hot")))
-
-
-def _none_hot(hot: DataFrame) -> bool:
-    """Whether the hot-entity list is empty (one small job over partially aggregated
-    counts). With no hot entity the plain window is planned, keeping the common plan to a
-    single shuffle and sort."""
-    return hot.limit(1).count() == 0
-
-
-def _mark_hot(df: DataFrame, entity: str, threshold: int, max_hot: int,
-              hot: DataFrame | None) -> DataFrame:
-    """Add ``_ek`` (the entity wrapped in a struct, so NULL is an ordinary join and
-    partition value) and ``_hot`` (the entity is in the bounded hot list)."""
-    hot = hot if hot is not None else hot_entities(df, entity, threshold, max_hot)
-    hot = F.broadcast(hot.select(F.struct(F.col("_hot_entity").alias("e")).alias("_hk"), "_hot"))
-    keyed = df.withColumn("_ek", F.struct(F.col(entity).alias("e")))
-    marked = keyed.join(hot, keyed["_ek"] == hot["_hk"], "left").drop("_hk")
-    return marked.withColumn("_hot", F.coalesce("_hot", F.lit(False)))
+def _segmented(df: DataFrame, entity: str, key: Column, split: Column) -> DataFrame:
+    """Add ``_key``, ``_ek`` (the entity in a struct, so that NULL joins like any value) and
+    ``_seg`` (the segment of a row without an entity, else NULL)."""
+    return df.withColumns({"_key": key, "_ek": F.struct(F.col(entity).alias("e")),
+                           "_seg": F.when(F.col(entity).isNull(), F.struct(split.alias("s")))})
 
 
 def previous_values(df: DataFrame, entity: str, key: Column, values: dict[str, Column],
-                    split: Column | None = None, hot_threshold: int = HOT_ENTITY_ROWS,
-                    max_hot: int = MAX_HOT_ENTITIES, hot: DataFrame | None = None) -> DataFrame:
+                    split: Column | None = None) -> DataFrame:
     """Add, for each row, ``values`` evaluated on the row just before it in ``key`` order
     within its ``entity`` (NULL entity is one group); NULL when there is no row before.
 
-    ``split`` must never decrease along ``key`` (NULLs first); it cuts hot entities into
-    segments. ``hot`` may pass the hot-entity list (as from :func:`hot_entities`) when a
-    cheaper input than ``df`` gives the same counts. Without ``split`` every entity is
-    windowed whole.
-
-    One window runs over ``(entity, segment)``, the segment being NULL for ordinary
-    entities; the first row of each hot segment then takes its values from the last row
-    of the previous segment, joined on the same keys so the rows are not shuffled again.
+    ``split`` must never decrease along ``key`` (NULLs first); it cuts the group of rows
+    without an entity into segments. Leave it out only if every row has an entity.
     """
-    names = list(values)
-    keyed = df.withColumn("_key", key)
-    if split is not None:
-        hot = hot if hot is not None else hot_entities(df, entity, hot_threshold, max_hot)
-        if _none_hot(hot):
-            split = None
     if split is None:
         w = Window.partitionBy(entity).orderBy("_key")
-        return keyed.withColumns({n: F.lag(e).over(w) for n, e in values.items()}).drop("_key")
-
-    marked = _mark_hot(keyed, entity, hot_threshold, max_hot, hot).withColumn(
-        "_seg", F.when(F.col("_hot"), F.struct(split.alias("s"))))
+        return (df.withColumn("_key", key)
+                .withColumns({n: F.lag(e).over(w) for n, e in values.items()}).drop("_key"))
+    rows = _segmented(df, entity, key, split)
     w = Window.partitionBy("_ek", "_seg").orderBy("_key")
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    windowed = (marked.withColumns({n: F.lag(e).over(w) for n, e in values.items()})
-                .withColumn("_first", F.col("_hot") & (F.row_number().over(w) == 1))
-                .withColumn("_last", F.when(F.col("_hot"), F.last(
-                    F.struct(*[e.alias(n) for n, e in values.items()])).over(whole))))
-    boundary = (windowed.where(F.col("_first")).select("_ek", "_seg", "_last")
-                .withColumn("_prev", F.lag("_last").over(Window.partitionBy("_ek").orderBy("_seg")))
-                .drop("_last"))
-    out = windowed.join(boundary, ["_ek", "_seg"], "left")
-    out = out.withColumns(
-        {n: F.when(F.col("_first"), F.col("_prev").getField(n)).otherwise(F.col(n)) for n in names})
-    return out.drop("_key", "_ek", "_hot", "_seg", "_first", "_prev", "_last")
+    windowed = rows.withColumns({n: F.lag(e).over(w) for n, e in values.items()}).withColumn(
+        "_first", F.col("_seg").isNotNull() & (F.row_number().over(w) == 1))
+    last = F.max_by(F.struct(*[e.alias(n) for n, e in values.items()]), "_key")
+    before = (rows.where(F.col(entity).isNull()).groupBy("_ek", "_seg").agg(last.alias("_last"))
+              .withColumn("_prev", F.lag("_last").over(Window.partitionBy("_ek").orderBy("_seg")))
+              .drop("_last"))
+    out = windowed.join(before, ["_ek", "_seg"], "left")
+    return out.withColumns(
+        {n: F.when(F.col("_first"), F.col("_prev").getField(n)).otherwise(F.col(n)) for n in values}
+    ).drop("_key", "_ek", "_seg", "_first", "_prev")
 
 
 def recency_rank(df: DataFrame, entity: str, key: Column, out: str = "recency_rank",
-                 split: Column | None = None, hot_threshold: int = HOT_ENTITY_ROWS,
-                 max_hot: int = MAX_HOT_ENTITIES, hot: DataFrame | None = None) -> DataFrame:
-    """Number each entity's rows from the last in ``key`` order (1) to the first,
-    without gaps or ties. Hot entities are split on ``split`` as in ``previous_values``:
-    a row's rank is its rank inside its segment plus the rows of the later segments."""
-    keyed = df.withColumn("_key", key)
-    if split is not None:
-        hot = hot if hot is not None else hot_entities(df, entity, hot_threshold, max_hot)
-        if _none_hot(hot):
-            split = None
+                 split: Column | None = None) -> DataFrame:
+    """Number each entity's rows from the last in ``key`` order (1) to the first, without
+    gaps or ties. ``split`` works as in :func:`previous_values`: a row's rank is its rank
+    inside its segment plus the rows of the later segments."""
     if split is None:
         w = Window.partitionBy(entity).orderBy(F.col("_key").desc())
-        return keyed.withColumn(out, F.row_number().over(w)).drop("_key")
-
-    marked = _mark_hot(keyed, entity, hot_threshold, max_hot, hot).withColumn(
-        "_seg", F.when(F.col("_hot"), F.struct(split.alias("s"))))
+        return df.withColumn("_key", key).withColumn(out, F.row_number().over(w)).drop("_key")
+    rows = _segmented(df, entity, key, split)
     w = Window.partitionBy("_ek", "_seg").orderBy(F.col("_key").desc())
-    ranked = marked.withColumn("_in_seg", F.row_number().over(w))
-    later = Window.partitionBy("_ek").orderBy(F.col("_seg").desc_nulls_last()).rowsBetween(
+    later = Window.partitionBy("_ek").orderBy(F.col("_seg").desc()).rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = (marked.where(F.col("_hot")).groupBy("_ek", "_seg").count()
-               .withColumn("_offset", F.coalesce(F.sum("count").over(later), F.lit(0)))
-               .drop("count"))
-    joined = ranked.join(offsets, ["_ek", "_seg"], "left")
-    return (joined.withColumn(out, (F.coalesce("_offset", F.lit(0)) + F.col("_in_seg")).cast("int"))
-            .drop("_key", "_ek", "_hot", "_seg", "_in_seg", "_offset"))
+    offsets = (rows.where(F.col(entity).isNull()).groupBy("_ek", "_seg").count()
+               .withColumn("_offset", F.sum("count").over(later)).drop("count"))
+    ranked = rows.withColumn("_rank", F.row_number().over(w)).join(offsets, ["_ek", "_seg"], "left")
+    return (ranked.withColumn(out, (F.coalesce("_offset", F.lit(0)) + F.col("_rank")).cast("int"))
+            .drop("_key", "_ek", "_seg", "_rank", "_offset"))
 
 
 def last_per_group(df: DataFrame, group: list[str] | str, key: Column) -> DataFrame:

@@ -3,7 +3,7 @@ datasets (every visit, and each patient's latest visit).
 
 All per-encounter rollups are keyed by ``encounter_id`` and joined onto the Silver
 encounters with the same hash partitioning; the only patient-keyed step is the
-previous-visit window, which splits hot patient groups (see ``operators.history``).
+previous-visit window, which splits the group without a patient (see ``operators.history``).
 The latest-visit dataset is an aggregate over the features (``max_by``), not a second
 sorted window.
 """
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tensiolake.operators.history import hot_entities, last_per_group, previous_values
+from tensiolake.operators.history import last_per_group, previous_values
 from tensiolake.operators.lookups import least_name_per_code
 from tensiolake.operators.rollups import (
     attach_summaries, fill_summary_defaults, medication_summary, principal_diagnosis,
@@ -64,8 +64,12 @@ def visit_order():
     return F.struct(F.col("visit_date"), F.col("encounter_id"))
 
 
-def visit_features(consolidated: DataFrame, hot_threshold: int | None = None,
-                   encounters: DataFrame | None = None) -> DataFrame:
+def visit_range():
+    """Contiguous ranges of :func:`visit_order`: a visit date and a million encounter ids."""
+    return F.struct(F.col("visit_date"), F.floor(F.col("encounter_id") / 1_000_000))
+
+
+def visit_features(consolidated: DataFrame, encounters: DataFrame | None = None) -> DataFrame:
     """Add the previous visit's systolic and diastolic pressure and the days since it.
 
     Visits of a patient (NULL patient codes form one group) are ordered by date with
@@ -73,17 +77,17 @@ def visit_features(consolidated: DataFrame, hot_threshold: int | None = None,
     gap is also -1 when either date is missing.
 
     ``encounters`` (the Silver encounters the consolidated rows were built from, one row
-    per encounter) lets the hot-patient count read that table instead of the joins.
+    per encounter) lets the ordering run on that table instead of the joins. Either way only
+    five columns are ordered, and the wide rows are joined by encounter.
     """
-    kwargs = {} if hot_threshold is None else {"hot_threshold": hot_threshold}
-    if encounters is not None:
-        kwargs["hot"] = hot_entities(encounters, "patient_code",
-                                     **({"threshold": hot_threshold} if hot_threshold is not None else {}))
-    with_prev = previous_values(
-        consolidated, "patient_code", visit_order(),
+    visits = (consolidated if encounters is None else encounters).select(
+        "encounter_id", "patient_code", "visit_date", "systolic", "diastolic")
+    previous = previous_values(
+        visits, "patient_code", visit_order(),
         {"prev_systolic": F.col("systolic"), "prev_diastolic": F.col("diastolic"),
-         "_prev_date": F.col("visit_date"), "_has_prev": F.lit(True)},
-        split=F.col("visit_date"), **kwargs)
+         "_prev_date": F.col("visit_date"), "_has_prev": F.lit(True)}, split=visit_range())
+    with_prev = consolidated.join(previous.select(
+        "encounter_id", "prev_systolic", "prev_diastolic", "_prev_date", "_has_prev"), "encounter_id")
     return with_prev.select(
         *CONSOLIDATED_COLUMNS,
         F.when(F.col("_has_prev"), F.col("prev_systolic")).otherwise(NO_PREVIOUS)

@@ -3,7 +3,7 @@
 Per-patient picks (first and last visit, first measured reading) are aggregates
 (``min_by``/``max_by``), partially computed before the shuffle. Sequences that need the
 previous element either run on one row per patient-day (bounded by calendar days per
-patient) or use the segmented window of ``operators.history``, which splits hot
+patient) or use the segmented window of ``operators.history``, which splits the
 patients.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tensiolake.functions.parsing import money_sum, month_index, month_start
 from tensiolake.operators.history import previous_values, recency_rank
-from tensiolake.plans.gold import CONSOLIDATED_ENCOUNTERS_SQL
+from tensiolake.plans.gold import CONSOLIDATED_ENCOUNTERS_SQL, visit_range
 from tensiolake.plans.silver import SILVER_ENCOUNTERS_SQL
 
 
@@ -29,7 +29,7 @@ def _known(encounters: DataFrame) -> DataFrame:
 def visit_recency_rank(encounters: DataFrame) -> DataFrame:
     """Each visit's rank among its patient's visits, newest first (NULL dates last)."""
     ranked = recency_rank(encounters.select("encounter_id", "patient_code", "visit_date"),
-                          "patient_code", _order(), split=F.col("visit_date"))
+                          "patient_code", _order(), split=visit_range())
     return ranked.select("encounter_id", "patient_code", "visit_date", "recency_rank")
 
 
@@ -110,8 +110,7 @@ def care_episodes(encounters: DataFrame, gap_days: int = 30) -> DataFrame:
                  F.sum("visits").cast("bigint").alias("visits")))
 
 
-def drug_switches(encounters: DataFrame, medications: DataFrame,
-                  hot_threshold: int | None = None) -> DataFrame:
+def drug_switches(encounters: DataFrame, medications: DataFrame) -> DataFrame:
     """Per patient with medicated visits: how many, and how often the set of dispensed
     drug codes differs from the previous medicated visit's set."""
     sets = (medications.where(F.col("drug_code").isNotNull() & F.col("encounter_id").isNotNull())
@@ -120,9 +119,7 @@ def drug_switches(encounters: DataFrame, medications: DataFrame,
     visits = (encounters.where(F.col("patient_code").isNotNull())
               .select("encounter_id", "patient_code", "visit_date")
               .join(sets, "encounter_id"))
-    kwargs = {} if hot_threshold is None else {"hot_threshold": hot_threshold}
-    with_prev = previous_values(visits, "patient_code", _order(), {"prev_drugs": F.col("drugs")},
-                                split=F.col("visit_date"), **kwargs)
+    with_prev = previous_values(visits, "patient_code", _order(), {"prev_drugs": F.col("drugs")})
     switched = F.col("prev_drugs").isNotNull() & (F.col("prev_drugs") != F.col("drugs"))
     return with_prev.groupBy("patient_code").agg(F.count("*").alias("medicated_visits"),
                                                  F.count_if(switched).alias("switches"))
