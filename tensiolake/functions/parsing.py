@@ -59,6 +59,18 @@ def month_index(c: str | Column) -> Column:
     return F.year(d) * 12 + F.month(d)
 
 
+def money_parts(c: str | Column) -> tuple[Column, Column]:
+    """A money value as a fixed-point decimal, and what that leaves out as a double."""
+    value = _col(c).cast("double")
+    fixed = value.try_cast("decimal(28,10)")
+    return fixed, value - F.coalesce(fixed.cast("double"), F.lit(0.0))
+
+
+def money_total(fixed: Column, rest: Column) -> Column:
+    """A double from the sums of both parts of :func:`money_parts`, NULL if there was no value."""
+    return F.coalesce(fixed.cast("double"), F.lit(0.0)) + rest
+
+
 def money_sum(c: str | Column) -> Column:
     """Sum of money values as a double, NULL if there is none.
 
@@ -66,7 +78,5 @@ def money_sum(c: str | Column) -> Column:
     arrive in (floating-point addition does). What a value has beyond ten decimals, or all of one
     too large for a decimal, is added as floating point.
     """
-    value = _col(c).cast("double")
-    fixed = value.try_cast("decimal(28,10)")
-    rest = value - F.coalesce(fixed.cast("double"), F.lit(0.0))
-    return F.coalesce(F.sum(fixed).cast("double"), F.lit(0.0)) + F.sum(rest)
+    fixed, rest = money_parts(c)
+    return money_total(F.sum(fixed), F.sum(rest))

@@ -2,10 +2,9 @@
 
 Tables are Parquet folders under one root (a folder in the shared checkpoint location
 by default) and are registered by name in the session catalog, so analysts can query
-them with SQL. Writes replace rows and schema. An upsert writes the merged result to a
-staging folder first and then overwrites the target from that copy, because Spark does
-not overwrite a table it is reading; this is a single-writer operation, not a
-transaction.
+them with SQL. A merge writes its rows to a fresh folder and then points the table, or the
+hash buckets it touches, to that folder. Until then readers see the old rows, and a merge
+that was stopped can be repeated. One writer at a time; this is not a transaction.
 """
 
 from __future__ import annotations
@@ -77,8 +76,8 @@ class TableStore:
         what makes a repeated upsert a no-op.
 
         With ``buckets`` the table is stored partitioned by a hash bucket of the keys and
-        only the buckets the source touches are read, merged and rewritten (dynamic
-        partition overwrite); without it the whole table is rewritten.
+        only the buckets the source touches are read and replaced; without it the whole
+        table is.
         """
         keys = list(keys)
         if check_keys:
@@ -96,28 +95,48 @@ class TableStore:
         if not self.exists(name):
             self.overwrite(rows, name, partition_by=[BUCKET] if buckets else None)
             return self.read_without_buckets(name)
-        target = self.read(name)
+        target, touched = self.read(name), None
         if buckets:
-            touched = remove.select(BUCKET).unionByName(rows.select(BUCKET)).distinct()
-            target = target.join(F.broadcast(touched), BUCKET, "left_semi")  # <= buckets rows
+            touched = values_of(remove.select(BUCKET).unionByName(rows.select(BUCKET)))  # <= buckets numbers
+            target = target.where(F.col(BUCKET).isin(touched))
         removed = remove.select(*[F.col(k).alias(f"_r_{k}") for k in keys]).distinct()
         cond = None
         for k in keys:
             c = target[k].eqNullSafe(removed[f"_r_{k}"])
             cond = c if cond is None else cond & c
-        merged = target.join(removed, cond, "left_anti").unionByName(rows)
-        return self.rewrite(self.stage(merged), name, bucketed=bool(buckets))
-
-    def rewrite(self, staged: DataFrame, name: str, bucketed: bool) -> DataFrame:
-        """Replace the table (or, when bucketed, only the buckets present in ``staged``)."""
-        if bucketed:
-            (staged.select(*self.read(name).columns).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET)
-             .parquet(self.path(name)))
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
-            self.spark.catalog.refreshTable(self.qualified(name))
-            return self.read_without_buckets(name)
-        return self.overwrite(staged, name)
+        return self.switch(target.join(removed, cond, "left_anti").unionByName(rows), name, touched)
+
+    def switch(self, rows: DataFrame, name: str, buckets: list[int] | None = None) -> DataFrame:
+        """Write ``rows`` to a fresh folder and let the table, or just its ``buckets``, read
+        that folder from now on; a bucket without rows becomes empty."""
+        table, path = self.qualified(name), f"{self.path(name)}__{uuid.uuid4().hex}"
+        rows = rows.select(*self.read(name).columns)
+        if buckets is None:
+            rows.write.parquet(path)
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        else:
+            rows.write.partitionBy(BUCKET).parquet(path)
+            filled = values_of(self.spark.read.schema(rows.schema).parquet(path).select(BUCKET)) if buckets else []
+            stored = {r[0] for r in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
+            for bucket in buckets:
+                partition, place = f"PARTITION ({BUCKET} = {bucket})", f"'{path}/{BUCKET}={bucket}'"
+                if bucket not in filled:
+                    self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {partition}")
+                elif f"{BUCKET}={bucket}" in stored:
+                    self.spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION {place}")
+                else:
+                    self.spark.sql(f"ALTER TABLE {table} ADD {partition} LOCATION {place}")
+        self.spark.catalog.refreshTable(table)
+        return self.read_without_buckets(name)
+
+    def remember(self, rows: DataFrame, step: str) -> DataFrame:
+        """Add ``rows`` to what earlier attempts at ``step`` stored, and return all of it.
+
+        A step that replaces rows and then refreshes what was derived from them must still
+        know the replaced rows when it is repeated after a stop in between."""
+        path = f"{self.root}/_steps/{step}"
+        rows.write.mode("append").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def read_without_buckets(self, name: str) -> DataFrame:
         df = self.read(name)
@@ -135,6 +154,11 @@ def bucket_of(keys: Sequence[str], buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(*keys), F.lit(buckets))
 
 
+def values_of(column: DataFrame) -> list:
+    """The distinct values of a one-column DataFrame with few of them, ascending."""
+    return sorted(r[0] for r in column.distinct().collect())
+
+
 def check_unique_keys(df: DataFrame, keys: Sequence[str]) -> None:
     """Raise when a key column is NULL or a key value repeats (one aggregate job)."""
     null_any = F.lit(False)

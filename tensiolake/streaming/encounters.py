@@ -11,7 +11,10 @@ checkpoint records which files have been consumed, so a stopped job resumes wher
 left off.
 
 Derived tables are refreshed from the stored versions for the keys a batch touched
-(the patients or visit months of its rows and of the versions they replaced).
+(the patients or visit months of its rows and of the versions they replaced). The replaced
+versions are stored under the batch's number before the merge, so a batch repeated after a
+stop still refreshes them. Each job keeps versions of its own, as another job's merge would
+hide what this one has yet to refresh.
 """
 
 from __future__ import annotations
@@ -21,12 +24,14 @@ from pyspark.sql import functions as F
 
 from tensiolake.functions.parsing import date_from_yyyymmdd, month_start
 from tensiolake.operators.history import last_per_group
-from tensiolake.plans.incremental import merge_versions as merge_newest
+from tensiolake.plans.incremental import merge_versions
 from tensiolake.plans.silver import shape_encounters, study_district
 from tensiolake.schemas import RAW_SCHEMAS
 from tensiolake.sources.store import TableStore
 
 VERSIONS_TABLE = "stream_encounter_versions"
+PATIENT_VERSIONS_TABLE = "stream_latest_visit_versions"
+MONTH_VERSIONS_TABLE = "stream_monthly_visits_versions"
 PATIENT_TABLE = "stream_latest_visit"
 MONTH_TABLE = "stream_monthly_visits"
 # Hash buckets of the stored version table; a batch rewrites only the buckets it touches.
@@ -43,13 +48,6 @@ def encounter_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet
     return reader.parquet(folder)
 
 
-def merge_versions(store: TableStore, batch: DataFrame,
-                   buckets: int = VERSION_BUCKETS) -> tuple[DataFrame, DataFrame]:
-    """Merge a batch of raw rows into the stored newest versions; returns the batch's
-    newest rows and the stored versions they replaced."""
-    return merge_newest(store, batch, VERSIONS_TABLE, buckets)
-
-
 def silver_from_versions(versions: DataFrame) -> DataFrame:
     """The Silver encounter table from stored newest versions."""
     return shape_encounters(versions.where(study_district()))
@@ -64,7 +62,7 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 def upsert_stream(stream: DataFrame, store: TableStore, checkpoint: str) -> DataFrame:
     """Keep the Silver encounter table at each encounter's newest version; returns it."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_versions(store, batch)
+        merge_versions(store, batch, VERSIONS_TABLE, str(batch_id), VERSION_BUCKETS)
 
     _run(stream, handle, checkpoint)
     return silver_from_versions(store.read_without_buckets(VERSIONS_TABLE))
@@ -84,10 +82,10 @@ def latest_visit_stream(stream: DataFrame, store: TableStore, checkpoint: str) -
     """Keep each patient's latest study-district visit and visit count; returns the
     per-patient table."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        incoming, replaced = merge_versions(store, batch)
+        incoming, replaced = merge_versions(store, batch, PATIENT_VERSIONS_TABLE, str(batch_id), VERSION_BUCKETS)
         touched = (incoming.select("patient_code").unionByName(replaced.select("patient_code"))
                    .where(F.col("patient_code").isNotNull()).distinct())
-        versions = store.read_without_buckets(VERSIONS_TABLE)
+        versions = store.read_without_buckets(PATIENT_VERSIONS_TABLE)
         silver = silver_from_versions(versions.join(touched, "patient_code", "left_semi"))
         store.replace_keys(store.stage(_latest_visit_rows(silver)), PATIENT_TABLE,
                            ["patient_code"], touched, buckets=VERSION_BUCKETS)
@@ -104,11 +102,11 @@ def monthly_visits_stream(stream: DataFrame, store: TableStore, checkpoint: str)
     """Keep the number of study-district visits per visit month; late rows update past
     months and a corrected encounter counts once, in its newest version's month."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        incoming, replaced = merge_versions(store, batch)
+        incoming, replaced = merge_versions(store, batch, MONTH_VERSIONS_TABLE, str(batch_id), VERSION_BUCKETS)
         touched = (incoming.select(_visit_month().alias("month"))
                    .unionByName(replaced.select(_visit_month().alias("month")))
                    .where(F.col("month").isNotNull()).distinct())
-        versions = store.read_without_buckets(VERSIONS_TABLE)
+        versions = store.read_without_buckets(MONTH_VERSIONS_TABLE)
         silver = silver_from_versions(versions)
         counts = (silver.where(F.col("visit_date").isNotNull())
                   .withColumn("month", month_start("visit_date"))

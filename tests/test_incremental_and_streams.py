@@ -5,6 +5,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tensiolake import jobs
@@ -119,3 +120,62 @@ def test_streams_survive_restart_and_disorder(spark, few_extracts):
     by_month = _rows(expected.where(F.col("visit_date").isNotNull())
                      .groupBy(F.trunc("visit_date", "month").alias("month")).count())
     assert _rows(monthly) == by_month
+
+
+@pytest.fixture(scope="module")
+def corrected(spark, few_extracts):
+    """Made-up extracts: a visit of patient P1 in January, then corrected to P2 in February."""
+    enc = few_extracts[0].where(silver.study_district(exact=True)).orderBy("encounter_id")
+    row = enc.first().asDict()
+    changes = [("P1", "20240110", "20240131"), ("P2", "20240210", "20240229")]
+    return [spark.createDataFrame([tuple((row | {"patient_code": p, "visit_date": d, "cutoff_date": c}).values())],
+                                  enc.schema) for p, d, c in changes]
+
+
+def _stop_once(store, monkeypatch, table):
+    """Let the next refresh of ``table`` fail, as if the job had been stopped before it."""
+    replace = store.replace_keys
+
+    def stopped(rows, name, *args, **kwargs):
+        if name == table:
+            monkeypatch.setattr(store, "replace_keys", replace)
+            raise RuntimeError("stopped")
+        return replace(rows, name, *args, **kwargs)
+
+    monkeypatch.setattr(store, "replace_keys", stopped)
+
+
+@pytest.mark.parametrize("job, table, expected", [
+    (streams.latest_visit_stream, streams.PATIENT_TABLE, ["P2"]),
+    (streams.monthly_visits_stream, streams.MONTH_TABLE, ["2024-02-01"])])
+def test_stream_stopped_between_its_writes(spark, corrected, monkeypatch, job, table, expected):
+    incoming, store = tempfile.mkdtemp(prefix="run-", dir="/tmp"), TableStore(spark)
+
+    def run():
+        return job(streams.encounter_stream(spark, f"{incoming}/*"), store, store.path("_checkpoints/s"))
+
+    corrected[0].write.parquet(f"{incoming}/first")
+    assert run().count() == 1
+    corrected[1].write.parquet(f"{incoming}/second")
+    _stop_once(store, monkeypatch, table)
+    with pytest.raises(StreamingQueryException):
+        run()
+    assert [str(r[0]) for r in run().collect()] == expected
+
+
+def test_incremental_stopped_between_its_writes_takes_only_new_extracts(spark, sf001, corrected, monkeypatch):
+    class Raw(_Subset):
+        def table(self, name):
+            return self.encounter_rows if name == "encounters" else super().table(name)
+
+    raw, store = Raw(spark, sf001, []), TableStore(spark)
+    raw.encounter_rows = corrected[0]
+    assert incremental.refresh_latest_by_extract(store, raw).count() == 1
+    raw.encounter_rows = corrected[0].unionByName(corrected[1])
+    assert incremental.pending_cutoffs(store, incremental.LATEST_INCREMENTAL_TABLE, raw.encounter_rows) == ["20240229"]
+    _stop_once(store, monkeypatch, incremental.LATEST_INCREMENTAL_TABLE)
+    with pytest.raises(RuntimeError):
+        incremental.refresh_latest_by_extract(store, raw)
+    result = incremental.refresh_latest_by_extract(store, raw)
+    assert [r["patient_code"] for r in result.collect()] == ["P2"]
+    assert _rows(incremental.refresh_latest_by_extract(store, raw)) == _rows(result)

@@ -26,33 +26,30 @@ def layers(spark, sf001):
 
 
 def test_split_windows_equal_plain_windows(spark, layers):
-    """Forcing every patient through the segmented path gives the plain window's answer."""
-    consolidated = layers.consolidated
-    plain = gold.visit_features(consolidated)
-    split = gold.visit_features(consolidated, hot_threshold=0)
-    assert _rows(plain) == _rows(split)
-
+    """Cutting the group without a patient into segments gives the plain window's answer."""
     visits = layers.encounters.select("encounter_id", "patient_code", "visit_date")
     order = F.struct("visit_date", "encounter_id")
-    a = recency_rank(visits, "patient_code", order)
-    b = recency_rank(visits, "patient_code", order, split=F.col("visit_date"), hot_threshold=5)
-    assert _rows(a) == _rows(b)
-    assert _rows(patients.drug_switches(layers.encounters, layers.medications)) == _rows(
-        patients.drug_switches(layers.encounters, layers.medications, hot_threshold=0))
+    assert visits.where("patient_code is null").select("visit_date").distinct().count() > 1
+    by_ids = F.struct(F.col("visit_date"), F.floor(F.col("encounter_id") / 10))
+    for split in (F.col("visit_date"), by_ids, gold.visit_range()):
+        assert _rows(recency_rank(visits, "patient_code", order)) == _rows(
+            recency_rank(visits, "patient_code", order, split=split))
+        previous = {"prev": F.col("encounter_id")}
+        assert _rows(previous_values(visits, "patient_code", order, previous)) == _rows(
+            previous_values(visits, "patient_code", order, previous, split=split))
 
 
 def test_previous_values_with_null_groups(spark):
     # Made-up visits: a NULL patient group, NULL dates and same-day visits.
     df = spark.createDataFrame(
         [(None, None, 1, 10), (None, "2023-01-01", 2, 20), (None, "2023-01-01", 3, 30),
-         ("a", "2023-01-05", 4, 40), ("a", None, 5, 50), ("b", "2023-02-01", 6, 60)],
+         ("a", "2023-01-05", 4, 40), ("a", None, 5, 50), ("b", "2023-02-01", 6, 60), (None, None, 0, 5)],
         "p string, d string, id long, v int").withColumn("d", F.to_date("d"))
     key = F.struct("d", "id")
-    for threshold in (0, 1000):
-        out = previous_values(df, "p", key, {"prev": F.col("v")}, split=F.col("d"),
-                              hot_threshold=threshold)
+    for split in (None, F.col("d"), F.struct("d", "id")):
+        out = previous_values(df, "p", key, {"prev": F.col("v")}, split=split)
         got = {r["id"]: r["prev"] for r in out.collect()}
-        assert got == {1: None, 2: 10, 3: 20, 5: None, 4: 50, 6: None}
+        assert got == {0: None, 1: 5, 2: 10, 3: 20, 5: None, 4: 50, 6: None}
 
 
 def test_pair_counts_against_brute_force(spark):
@@ -100,6 +97,19 @@ def test_upsert_creates_merges_and_repeats(spark):
         store.upsert(spark.createDataFrame([(1, "x"), (1, "y")], "k long, v string"), "t_bad", ["k"])
 
 
+def test_removed_keys_leave_no_rows(spark):
+    store = TableStore(spark)
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+    for buckets in (None, 64):
+        name = f"t_emptied_{buckets}"
+        store.upsert(rows, name, ["k"], buckets=buckets)
+        left = store.replace_keys(rows.limit(0), name, ["k"], rows.where("k = 1").select("k"), buckets)
+        assert _rows(left) == [(2, "b")]
+        left = store.replace_keys(rows.limit(0), name, ["k"], rows.select("k"), buckets)
+        assert _rows(left) == []
+        assert _rows(store.upsert(rows, name, ["k"], buckets=buckets)) == [(1, "a"), (2, "b")]
+
+
 def test_csv_export_round_trip(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     df = spark.createDataFrame([("a, b", 'say "hi"', "ÁÉÍ"), ("", None, "x")], "a string, b string, c string")
