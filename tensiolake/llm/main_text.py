@@ -3,7 +3,9 @@
 The standard library's HTML parser reports a page's tags and text in order. They become lines, one for
 each block of text, outside elements that never hold an article. A line's ratio of text to
 tags is smoothed over its neighbours with Gaussian weights, and lines above a threshold
-count as content. The smallest element that holds nearly all content is the article; all of its lines make the text.
+count as content. An ``article`` or ``main`` around nearly all content is the article, and its lines make the text. On pages
+without one, the smallest element that holds nearly all content is its core. Title, introduction and
+notes may stand around the core, so all other text is kept too, save lines of nothing but links, which are menus.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ FURNITURE_WORDS = set("ad ads advert adverts advertisement advertising banner br
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span "
              "strike strong sub sup time tt u var wbr img".split())
 ARTICLE = ("article", "main")
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 HELD = 0.9
 SPREAD = 1.5
 UNFINISHED_TAG = re.compile(r"<(?:[a-zA-Z/!?][^<>]*)?$")
@@ -38,21 +41,24 @@ WORDS = re.compile("[a-z]+")
 
 
 class Lines(HTMLParser):
-    """Collects lines as (text, tags in it, enclosing elements as numbers)."""
+    """Collects lines as (text, tags in it, enclosing elements as numbers); ``menus`` tells which are only links."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
-        self.open: list[tuple[str, int, bool]] = []  # name, number, whether inside furniture
+        self.menus: list[bool] = []
+        self.open: list[tuple[str, int, bool, bool]] = []  # name, number, whether inside furniture, whether inside a link
         self.articles: set[int] = set()
         self.number = self.tags = 0
         self.parts: list[str] = []
+        self.unlinked = False
 
     def _end_line(self):
         text = " ".join("".join(self.parts).split())
         if text:
-            self.lines.append((text, self.tags, tuple(n for name, n, _ in self.open if name not in INLINE and name != "p")))
-        self.parts, self.tags = [], 0
+            self.lines.append((text, self.tags, tuple(n for name, n, *_ in self.open if name not in INLINE and name != "p")))
+            self.menus.append(not self.unlinked and not any(name in HEADINGS for name, *_ in self.open))
+        self.parts, self.tags, self.unlinked = [], 0, False
 
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE:
@@ -68,14 +74,15 @@ class Lines(HTMLParser):
             return
         self.number += 1
         hidden = bool(self.open and self.open[-1][2]) or tag in FURNITURE
-        within = any(name in ARTICLE for name, _, _ in self.open)
+        within = any(name in ARTICLE for name, *_ in self.open)
         if not hidden and tag not in ("html", "body", *ARTICLE):
             named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
             hidden = (tag == "header" and not within) or not FURNITURE_WORDS.isdisjoint(WORDS.findall(named))
             hidden = hidden or any(k == "hidden" for k, _ in attrs)
         if tag in ARTICLE:
             self.articles.add(self.number)
-        self.open.append((tag, self.number, hidden))
+        linked = bool(self.open and self.open[-1][3]) or (tag == "a" and any(k == "href" for k, _ in attrs))
+        self.open.append((tag, self.number, hidden, linked))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -96,6 +103,8 @@ class Lines(HTMLParser):
     def handle_data(self, data):
         if not (self.open and self.open[-1][2]):
             self.parts.append(data)
+            if not self.unlinked and not (self.open and self.open[-1][3]):
+                self.unlinked = any(map(str.isalnum, data))
 
 
 def content_lines(lines: list[tuple[str, int, tuple[int, ...]]]) -> np.ndarray:
@@ -123,11 +132,12 @@ def main_text(html: str) -> str:
     total = sum(len(text) for (text, _, _), some in zip(lines, content, strict=True) if some)
     # numbers grow inward, so the largest is the innermost
     chosen = max((e for e, n in held.items() if n >= HELD * total), default=None)
-    for _, _, inside in lines:
-        if chosen in inside:  # an article's own heading and notes may stand beside its content
-            chosen = next((e for e in inside if e in parser.articles and e <= chosen), chosen)
-            break
-    return " ".join(text for text, _, inside in lines if chosen is None or chosen in inside)
+    around = next((inside for _, _, inside in lines if chosen in inside), ())
+    article = next((e for e in around if e in parser.articles and e <= chosen), None)
+    if article is not None:
+        return " ".join(text for text, _, inside in lines if article in inside)
+    return " ".join(text for (text, _, inside), menu in zip(lines, parser.menus, strict=True)
+                    if chosen is None or chosen in inside or not menu)
 
 
 @pandas_udf(StringType())

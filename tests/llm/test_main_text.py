@@ -37,6 +37,13 @@ def test_article_in_plain_boxes():
     assert main_text.main_text(PAGE % article) == "Title " + "Long text. " * 30 + "End"
 
 
+def test_long_body_keeps_what_stands_around_it():
+    long = "Long text. " * 500
+    post = f"<div class='post'><h1><a href='/1'>Title</a></h1><p>Intro</p><div><p>{long}</p><p>{long}</p></div><div>Note</div></div>"
+    menu = "<div><ul><li><a href='/'>Home</a> | <a href='/b'>Blog</a></li><li><a href='/c'>Contact</a></li></ul></div>"
+    assert main_text.main_text(PAGE % (menu + post)) == f"Title Intro {long}{long}Note"
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<p"), (None, "u", "<p>a &lt; b</p>"), (4, "u", "just text é"), (5, "u", "<nav>x</nav>"),
             (6, "u", "<p>" + "word " * 200_000), (6, "u", "<p>x</p"), (7, "u", "<div>" * 3000 + "deep")]
