@@ -1,7 +1,8 @@
 """The main text of web pages: the article without menus, adverts and other page furniture.
 
 The standard library's HTML parser reports a page's tags and text in order. They become lines, one for
-each block of text, outside elements that never hold an article. A line's ratio of text to
+each block of text, outside elements that hold other things by their tag or their whole class, id or role; such a
+mark does not count on a box around the article itself. A line's ratio of text to
 tags is smoothed over its neighbours with Gaussian weights, and lines above a threshold
 count as content. An ``article`` or ``main`` around nearly all content is the article, and its lines make the text. On pages
 without one, the smallest element that holds nearly all content is its core. Title, introduction and
@@ -22,14 +23,22 @@ from pyspark.sql.types import StringType
 
 #: Elements without end tags.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements whose content is no article text wherever they stand.
-FURNITURE = set("script style noscript template head title nav footer aside form button select textarea "
-                "iframe object svg canvas dialog menu datalist".split())
-#: Words in class, id or role that mark such an element.
-FURNITURE_WORDS = set("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
-                      "contentinfo cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notices "
-                      "paywall popup promo promotion related replies search share sharing sidebar social sponsor sponsored subscribe "
-                      "toolbar widget".split())
+#: Elements that never hold an article's text.
+NO_TEXT = set("script style noscript template title select textarea iframe object svg canvas datalist".split())
+#: Elements whose content is other than the article, and names (class, id or role) that say the same.
+OTHER = set("nav footer aside button dialog menu".split())
+OTHER_NAMES = set("ad ads advert adverts advertisement advertising ad-banner ad-container ad-slot ad-unit ad-wrapper breadcrumb breadcrumbs comment "
+                  "comments comment-list comments-area complementary consent contentinfo cookie cookies cookie-banner cookie-bar cookie-consent "
+                  "cookie-notice disqus disqus-thread footer gdpr main-menu main-nav main-navigation menu nav navbar nav-bar nav-menu navigation "
+                  "page-footer replies site-footer site-nav site-navigation toolbar".split())
+#: The same for elements and names that some pages also give to boxes around the article.
+BOXES = set("head header form".split())
+BOX_NAMES = set("banner left-sidebar masthead modal newsletter newsletter-signup notice notices paywall popup promo promotion related related-articles "
+                "related-posts right-sidebar search search-box search-form share share-buttons sharing sidebar side-bar sidebar-left sidebar-right "
+                "site-header social social-links social-share sponsor sponsored subscribe widget".split())
+#: Elements whose id names a part of the page; elsewhere it is a link target, often made from a heading.
+NAMED = ("div", "ul", "ol", "table", "section")
+SEEN, BOX, HIDDEN = 0, 1, 2
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span "
              "strike strong sub sup time tt u var wbr img".split())
 ARTICLE = ("article", "main")
@@ -37,17 +46,26 @@ HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 HELD = 0.9
 SPREAD = 1.5
 UNFINISHED_TAG = re.compile(r"<(?:[a-zA-Z/!?][^<>]*)?$")
-WORDS = re.compile("[a-z]+")
 
 
 class Lines(HTMLParser):
-    """Collects lines as (text, tags in it, enclosing elements as numbers); ``menus`` tells which are only links."""
+    """Collects lines as (text, tags in it, enclosing elements as numbers); ``menus`` tells which are only links.
 
-    def __init__(self):
+    Elements numbered in ``kept`` are no furniture, whatever their names.
+    """
+
+    def __init__(self, kept: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
         self.menus: list[bool] = []
-        self.open: list[tuple[str, int, bool, bool]] = []  # name, number, whether inside furniture, whether inside a link
+        self.open: list[tuple[str, int, int, bool]] = []  # name, number, SEEN, BOX or HIDDEN, whether inside a link
+        self.kept = kept
+        self.size = 0  # characters that are not HIDDEN
+        self.boxes: dict[int, tuple[int, bool]] = {}  # BOX elements: size at their start, whether inside an article
+        self.held: dict[int, int] = {}  # characters in them
+        self.around_main: set[int] = set()
+        self.around_article: set[int] = set()
+        self.article_seen = False
         self.articles: set[int] = set()
         self.number = self.tags = 0
         self.parts: list[str] = []
@@ -60,12 +78,40 @@ class Lines(HTMLParser):
             self.menus.append(not self.unlinked and not any(name in HEADINGS for name, *_ in self.open))
         self.parts, self.tags, self.unlinked = [], 0, False
 
+    def _leave(self, k: int):
+        if self.boxes:
+            for _, number, *_ in self.open[k:]:
+                if number in self.boxes:
+                    self.held[number] = self.size - self.boxes[number][0]
+        del self.open[k:]
+
+    def _furniture(self, tag, attrs, within: bool) -> int:
+        """What an element's own name, class, id and role say."""
+        if tag in NO_TEXT or tag in OTHER:
+            return HIDDEN
+        if tag in ("html", "body", *ARTICLE):
+            return SEEN
+        given = {k: v.lower().replace("_", "-").split() for k, v in attrs if k in ("class", "id", "role") and v}
+        if tag not in NAMED or (within and (tag == "section" or "section" in given.get("class", ()))):
+            given.pop("id", None)
+        names = {name for some in given.values() for name in some}
+        if not OTHER_NAMES.isdisjoint(names) or any(k == "hidden" for k, _ in attrs):
+            return HIDDEN
+        return BOX if (tag in BOXES and not (tag == "header" and within)) or not BOX_NAMES.isdisjoint(names) else SEEN
+
+    def around_text(self) -> frozenset[int]:
+        """Elements marked as furniture that are boxes around the article: they hold ``main``, the
+        page's only articles, or most of the text of a page or article."""
+        self._leave(0)
+        most = {e for e, n in self.held.items() if 2 * n > self.size and (self.boxes[e][1] or not self.article_seen)}
+        return frozenset(self.around_main | most | (set() if self.article_seen else self.around_article))
+
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE:
             self._end_line()
             for k in range(len(self.open) - 1, -1, -1):  # a block ends a paragraph left open
                 if self.open[k][0] == "p":
-                    del self.open[k:]
+                    self._leave(k)
                     break
                 if self.open[k][0] not in INLINE:
                     break
@@ -73,14 +119,22 @@ class Lines(HTMLParser):
         if tag in VOID:
             return
         self.number += 1
-        hidden = bool(self.open and self.open[-1][2]) or tag in FURNITURE
+        hidden = self.open[-1][2] if self.open else SEEN
         within = any(name in ARTICLE for name, *_ in self.open)
-        if not hidden and tag not in ("html", "body", *ARTICLE):
-            named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
-            hidden = (tag == "header" and not within) or not FURNITURE_WORDS.isdisjoint(WORDS.findall(named))
-            hidden = hidden or any(k == "hidden" for k, _ in attrs)
+        if hidden != HIDDEN and self.number not in self.kept:
+            own = self._furniture(tag, attrs, within)
+            if own == BOX:
+                self.boxes[self.number] = self.size, within
+            hidden = max(hidden, own)
         if tag in ARTICLE:
             self.articles.add(self.number)
+            self.article_seen |= hidden == SEEN
+            if hidden != SEEN:
+                marked = {n for name, n, state, _ in self.open if state != SEEN and name not in NO_TEXT}
+                if tag == "main":
+                    self.around_main |= marked
+                elif hidden == BOX:
+                    self.around_article |= marked
         linked = bool(self.open and self.open[-1][3]) or (tag == "a" and any(k == "href" for k, _ in attrs))
         self.open.append((tag, self.number, hidden, linked))
 
@@ -95,13 +149,16 @@ class Lines(HTMLParser):
         self.tags += 1
         for k in range(len(self.open) - 1, -1, -1):
             if self.open[k][0] == tag:
-                del self.open[k:]
+                self._leave(k)
                 break
             if tag in INLINE and self.open[k][0] not in INLINE and self.open[k][0] != "p":
                 break
 
     def handle_data(self, data):
-        if not (self.open and self.open[-1][2]):
+        hidden = self.open[-1][2] if self.open else SEEN
+        if hidden != HIDDEN:
+            self.size += len(data.strip())
+        if hidden == SEEN:
             self.parts.append(data)
             if not self.unlinked and not (self.open and self.open[-1][3]):
                 self.unlinked = any(map(str.isalnum, data))
@@ -116,12 +173,22 @@ def content_lines(lines: list[tuple[str, int, tuple[int, ...]]]) -> np.ndarray:
     return near >= min(near.std(), near.max())
 
 
-def main_text(html: str) -> str:
-    """The text of a page's article; empty if the page has none."""
-    parser = Lines()
-    parser.feed(UNFINISHED_TAG.sub("", html))
+def read_lines(html: str, kept: frozenset[int] = frozenset()) -> Lines:
+    """Read a page to its end."""
+    parser = Lines(kept)
+    parser.feed(html)
     parser.close()
     parser._end_line()
+    return parser
+
+
+def main_text(html: str) -> str:
+    """The text of a page's article; empty if the page has none."""
+    html = UNFINISHED_TAG.sub("", html)
+    parser = read_lines(html)
+    kept = parser.around_text()
+    if kept:
+        parser = read_lines(html, kept)
     lines = parser.lines
     if not lines:
         return ""

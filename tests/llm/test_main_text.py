@@ -44,6 +44,19 @@ def test_long_body_keeps_what_stands_around_it():
     assert main_text.main_text(PAGE % (menu + post)) == f"Title Intro {long}{long}Note"
 
 
+def test_boxes_around_the_article_are_no_furniture():
+    text = "<h1>Title</h1><p>" + "Some text. " * 20 + "</p><section id='related-work'><h2 id='search'>Search</h2><p>Found.</p></section>" \
+           "<section id='notices'><p>End.</p></section>"
+    wanted = "Title " + "Some text. " * 20 + "Search Found. End."
+    for inner in (f"<main>{text}</main>", f"<article>{text}</article>"):
+        for box in ("<div class='content-sidebar-wrap'>%s</div>", "<div class='no-sidebar'>%s</div>", "<div class='sidebar'>%s</div>",
+                    "<form action='/'><div id='search'>%s</div></form>", "<span class='widget'>%s</span>"):
+            assert main_text.main_text(PAGE % (box % inner)) == wanted
+    assert main_text.main_text(PAGE % "<form><div class='widget'><p>%s</p></div></form>" % ("Plain. " * 50)) == ("Plain. " * 50).strip()
+    related = "<div class='related'><article>" + "Another page. " * 90 + "</article></div>"
+    assert main_text.main_text(PAGE % f"<article>{text}</article>{related}") == wanted
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<p"), (None, "u", "<p>a &lt; b</p>"), (4, "u", "just text é"), (5, "u", "<nav>x</nav>"),
             (6, "u", "<p>" + "word " * 200_000), (6, "u", "<p>x</p"), (7, "u", "<div>" * 3000 + "deep")]
