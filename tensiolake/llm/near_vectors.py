@@ -1,6 +1,6 @@
 """Near-duplicate vectors by product quantisation.
 
-Vectors are compared within their label. Coarse centroids cut each label into inverted lists, and each
+Vectors are compared within their label and number of components, each number having its own index. Coarse centroids cut each label into inverted lists, and each
 vector's difference from its centroid is stored as one code per subspace. A vector looks into
 every list that could hold a partner: adding its table of subspace distances up over a list's
 codes gives a distance to each coded vector, which can be off by no more than that vector's coding error.
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tensiolake.llm.components import connected_components, in_cells, runs, stored
-from tensiolake.llm.vectors import unit_rows, usable
+from tensiolake.llm.vectors import by_size, unit_rows, usable
 
 COSINE = 0.93
 #: The index is fitted on at most so many vectors; all are indexed.
@@ -62,6 +62,12 @@ class ProductQuantiser:
         columns = np.array_split(np.arange(rows.shape[1]), min(SUBSPACES, rows.shape[1]))
         return cls(centroids, [_centres(rest[:, c], min(CODES, len(rows)), rng) for c in columns], columns)
 
+    @classmethod
+    def plain(cls, size: int) -> ProductQuantiser:
+        """One list and one code, for vectors too rare to fit an index on: all are compared exactly."""
+        columns = np.array_split(np.arange(size), min(SUBSPACES, size))
+        return cls(np.zeros((1, size)), [np.zeros((1, len(c))) for c in columns], columns)
+
     def lists(self, rows: np.ndarray, reach: float) -> tuple[np.ndarray, list[np.ndarray]]:
         """Each row's list, and all lists that could hold a vector within ``reach`` of it.
 
@@ -91,7 +97,7 @@ class ProductQuantiser:
         return out
 
 
-def _linked(index: ProductQuantiser, cosine: float):
+def _linked(indexes: dict[int, ProductQuantiser], cosine: float):
     """Search one cell: for each vector the weight of its links there and the first id it is chained to."""
     reach = np.sqrt(2 - 2 * cosine)
 
@@ -99,6 +105,7 @@ def _linked(index: ProductQuantiser, cosine: float):
         for _, found in runs(batches):
             _, ids, copies, own, probes, lists, chunk, home, vectors = zip(*found, strict=True)
             here, rows = lists[0], unit_rows(vectors)
+            index = indexes.get(rows.shape[1]) or ProductQuantiser.plain(rows.shape[1])
             ids, copies, own, chunk, home = map(np.array, (ids, copies, own, chunk, home))
             member = np.flatnonzero(own == here)
             if not len(member):
@@ -141,34 +148,39 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFr
 
     ``vectors`` needs vec_id, embedding and label; other columns are ignored. Returns vec_id,
     n_links (other vectors linked directly), component_id (smallest vec_id reachable by links) and
-    kept (whether that is the vector itself). Rows with a null label or a vector without direction
+    kept (whether that is the vector itself). Vectors with different numbers of components are never linked. Rows with a null label or a vector without direction
     (see ``usable``) link with nothing, as do rows without vec_id, whose component is null and which are kept. Repeated
     rows are equal vectors and link with each other. An empty table gives an empty result.
     """
     rows = vectors.select("vec_id", "embedding", "label").where("vec_id is not null and label is not null")
     exact = F.transform("embedding", lambda v: v.cast("double") + 0.0)
     folded = stored(usable(rows).groupBy("label", exact.alias("embedding")).agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
-    largest = folded.groupBy("label").count().agg(F.max("count")).first()[0]
+    sizes = folded.groupBy("label", F.size("embedding").alias("size")).count().groupBy("size").agg(F.max("count"))
+    largest = dict(tuple(r) for r in sizes.collect())
     alone = vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     if not largest:
         return alone
-    sample = folded.orderBy(F.xxhash64("id", "label")).limit(FITTED).select("embedding").toPandas()["embedding"]
-    index = ProductQuantiser.fit(unit_rows(sample), -(-largest // LIST_ROWS))
+    sample = folded.orderBy(F.xxhash64("id", "label")).limit(FITTED).select("embedding").toPandas()
+    indexes = {}
+    for part in by_size(sample):
+        fitted = unit_rows(part["embedding"])
+        indexes[fitted.shape[1]] = ProductQuantiser.fit(fitted, -(-largest[fitted.shape[1]] // LIST_ROWS))
     reach = float(np.sqrt(2 - 2 * cosine))
 
     def place(batches):
-        for batch in batches:
-            if len(batch):
-                own, probes = index.lists(unit_rows(batch["embedding"]), reach)
-                yield batch.assign(own=own, probes=[p.tolist() for p in probes])
+        for batch in (same for mixed in batches for same in by_size(mixed)):
+            rows = unit_rows(batch["embedding"])
+            index = indexes.get(rows.shape[1]) or ProductQuantiser.plain(rows.shape[1])
+            own, probes = index.lists(rows, reach)
+            yield batch.assign(own=own, probes=[p.tolist() for p in probes])
 
     placed = folded.mapInPandas(place, "label " + folded.schema["label"].dataType.simpleString() +
                                 ", embedding array<double>, id long, copies long, own int, probes array<int>")
     # a vector stands in every list it looks into, its own included; ids are unique within a label's rows
-    seen = placed.withColumn("list", F.explode("probes")).withColumn("key", F.xxhash64("label", "list"))
+    seen = placed.withColumn("list", F.explode("probes")).withColumn("key", F.xxhash64("label", F.size("embedding"), "list"))
     cells = in_cells(seen, "key", CHUNK).select("cell", "id", "copies", "own", "probes", "list", "chunk", "home", "embedding")
     found = stored(cells.repartition("cell").sortWithinPartitions("cell")
-                   .mapInPandas(_linked(index, cosine), "a long, links long, b long"))
+                   .mapInPandas(_linked(indexes, cosine), "a long, links long, b long"))
     groups = connected_components(found.select("a", "b")).withColumnRenamed("node", "id")
     links = found.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
     folded = (folded.join(links, "id", "left").join(groups, "id", "left")

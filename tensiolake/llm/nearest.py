@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tensiolake.llm.components import stored
-from tensiolake.llm.vectors import unit_rows, usable
+from tensiolake.llm.vectors import by_size, unit_rows, usable
 
 #: Errors of estimates are normal with a known width; so many widths are allowed for.
 WIDTHS = 3.0
@@ -57,13 +57,13 @@ def nearest_in_block(query_ids, queries, ids, rows, bits, fit, turn, k):
 
 
 def _pack(batches):
-    for batch in batches:
+    for batch in (same for mixed in batches for same in by_size(mixed)):
         for at in range(0, len(batch), BLOCK):
             part = batch.iloc[at:at + BLOCK]
             rows = unit_rows(part["embedding"])
             bits, fit = encode(rows, rotation(rows.shape[1]))
-            yield pd.DataFrame([(len(part), *(x.tobytes() for x in (part["vec_id"].to_numpy(np.int64), rows, bits, fit)))],
-                               columns=["n", "ids", "vectors", "bits", "fit"])
+            yield pd.DataFrame([(rows.shape[1], len(part), *(x.tobytes() for x in (part["vec_id"].to_numpy(np.int64), rows, bits, fit)))],
+                               columns=["size", "n", "ids", "vectors", "bits", "fit"])
 
 
 def _search(k: int):
@@ -83,18 +83,18 @@ def nearest_vectors(vectors: DataFrame, every: int = 50, k: int = 5) -> DataFram
     """The k nearest vectors, by cosine, of each vector whose vec_id is divisible by ``every``.
 
     ``vectors`` needs vec_id and embedding; other columns are ignored. Returns query_id, rank
-    (from 1), vec_id and score (exact cosine), ties by smaller vec_id. Vectors without direction (see
-    ``usable``) or without vec_id take no part; rows that repeat an id count once, with their best
+    (from 1), vec_id and score (exact cosine), ties by smaller vec_id. Only vectors with equally many components are
+    compared. Vectors without direction (see ``usable``) or without vec_id take no part; rows that repeat an id count once, with their best
     score. An empty table gives an empty result.
     """
-    packed = "n int, ids binary, vectors binary, bits binary, fit binary"
+    packed = "size int, n int, ids binary, vectors binary, bits binary, fit binary"
     rows = usable(vectors.select("vec_id", "embedding").where("vec_id is not null")).distinct()
     blocks = stored(rows.mapInPandas(_pack, packed))
-    queries = rows.where(F.col("vec_id") % every == 0).mapInPandas(_pack, packed).selectExpr("n as q_n", "ids as q_ids", "vectors as q_vectors")
+    queries = rows.where(F.col("vec_id") % every == 0).mapInPandas(_pack, packed).selectExpr("size", "n as q_n", "ids as q_ids", "vectors as q_vectors")
     # every block of queries goes to every stripe, every block of vectors to one
     stripes = max(1, blocks.count())
     queries = queries.withColumn("stripe", F.explode(F.sequence(F.lit(0), F.lit(stripes - 1))))
-    pairs = blocks.withColumn("stripe", F.pmod(F.xxhash64("ids"), F.lit(stripes)).cast("int")).join(queries, "stripe").drop("stripe")
+    pairs = blocks.withColumn("stripe", F.pmod(F.xxhash64("ids"), F.lit(stripes)).cast("int")).join(queries, ["stripe", "size"]).drop("stripe", "size")
     found = pairs.mapInPandas(_search(k), "query_id long, vec_id long, score double")
     found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

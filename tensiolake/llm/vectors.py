@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -9,12 +11,16 @@ from pyspark.sql import functions as F
 
 
 def usable(vectors: DataFrame, column: str = "embedding") -> DataFrame:
-    """Rows whose vector has a direction: no null or non-finite component, not all zero, and as
-    many components as the longest vector (angles between vectors of different lengths are undefined)."""
-    longest = vectors.agg(F.max(F.size(column))).first()[0] or 0
+    """Rows whose vector has a direction: no null or non-finite component, and not all zero."""
     x = F.transform(column, lambda v: v.cast("double"))
     finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    return vectors.where((F.size(column) == longest) & F.coalesce(finite, F.lit(False)) & F.exists(x, lambda v: v != 0))
+    return vectors.where(F.coalesce(finite, F.lit(False)) & F.exists(x, lambda v: v != 0))
+
+
+def by_size(batch: pd.DataFrame, column: str = "embedding") -> Iterator[pd.DataFrame]:
+    """The batch's rows apart by their number of components; angles exist only between equal ones."""
+    for _, part in batch.groupby(batch[column].map(len).to_numpy()):
+        yield part
 
 
 def unit_rows(vectors: pd.Series | list) -> np.ndarray:

@@ -59,6 +59,17 @@ def test_labels_keep_vectors_apart(spark):
     assert near_vectors.near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("fitted", [near_vectors.FITTED, 1])
+def test_vectors_of_other_lengths_do_no_harm(spark, monkeypatch, fitted):
+    monkeypatch.setattr(near_vectors, "FITTED", fitted)
+    table = spark.createDataFrame([(0, [1.0, 0.0], 1), (1, [1.0, 0.1], 1), (2, [0.0, 1.0], 1), (3, [1.0, 0.0, 0.0], 1), (50, [1.0, 0.1, 0.0], 1),
+                                   (5, [1.0] * 9, 1)], SCHEMA)
+    found = sorted(tuple(r) for r in near_vectors.near_duplicate_vectors(table).collect())
+    assert found == [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True), (3, 1, 3, True), (5, 0, 5, True), (50, 1, 3, False)]
+    found = sorted((r.query_id, r["rank"], r.vec_id) for r in nearest.nearest_vectors(table).collect())
+    assert found == [(0, 1, 1), (0, 2, 2), (50, 1, 3)]
+
+
 def test_nearest_equal_those_of_all(spark, made_up, monkeypatch):
     monkeypatch.setattr(nearest, "BLOCK", 100)
     rows = made_up[0]
