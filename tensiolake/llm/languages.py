@@ -188,11 +188,11 @@ def identify_languages(docs: DataFrame) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents no language can be told for; a missing lang is filled in.
+    """``docs`` without texts that are null or have no letter; a missing lang is filled in.
 
-    Learns from all labelled documents. Returns the same columns.
+    Learns from all labelled documents; if there are none, a missing lang stays null. Returns the same columns.
     """
     found = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), language_of(learn_languages(docs), "text").alias("f"))
-    lang = F.coalesce("row.lang", "f.lang")
-    return (found.where(F.col("f.lang") != UNKNOWN)
+    lang = F.coalesce("row.lang", F.nullif("f.lang", F.lit(UNKNOWN)))
+    return (found.where((F.col("f.lang") != UNKNOWN) | F.col("row.text").rlike(r"\p{L}"))
             .select(F.col("row").withField("lang", lang).alias("row")).select("row.*"))

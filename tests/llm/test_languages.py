@@ -44,3 +44,5 @@ def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, EN, None)], SCHEMA)
     assert languages.identify_languages(docs).first().lang_pred == "und"
     assert languages.identify_languages(docs.limit(0)).count() == 0
+    docs = spark.createDataFrame([(1, EN, None), (2, "12 !", None), (3, None, None), (4, "é", None)], SCHEMA)
+    assert [tuple(r) for r in languages.keep_identified(docs).collect()] == [(1, EN, None), (4, "é", None)]
