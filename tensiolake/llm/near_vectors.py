@@ -29,8 +29,6 @@ LIST_ROWS = 2000
 CHUNK = 4000
 SUBSPACES = 8
 CODES = 64
-#: How many standard deviations of a random direction the search of further lists allows for.
-DEVIATIONS = 4.0
 SLICE = 256
 
 
@@ -77,8 +75,7 @@ class ProductQuantiser:
         fit = rows @ self.centroids.T - (self.centroids ** 2).sum(1) / 2
         own = fit.argmax(1)
         apart = np.linalg.norm(self.centroids[own][:, None] - self.centroids[None], axis=2)
-        allowed = apart * reach / 2 * min(1.0, DEVIATIONS / np.sqrt(rows.shape[1]))
-        probed = fit.max(1)[:, None] - fit <= allowed
+        probed = fit.max(1)[:, None] - fit <= apart * reach / 2 + 1e-9
         return own, [np.flatnonzero(p) for p in probed]
 
     def encode(self, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

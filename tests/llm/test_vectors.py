@@ -47,11 +47,21 @@ def test_links_equal_those_of_all_pairs(spark, made_up, monkeypatch, list_rows,
     links, component = brute(rows, labels)
     assert len(found) == len(data) + len(ODD) and links.max() > 100
     wrong = [i for i in range(len(rows)) if (found[i].n_links, found[i].component_id) != (links[i], component[i])]
-    assert len(wrong) <= (0 if list_rows > 1000 else len(rows) * 0.01)
+    assert not wrong
     assert all(found[i].kept == (found[i].component_id == i) for i in range(len(rows)))
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i, _, _ in ODD)
 
 
+def test_near_pairs_across_a_border_of_lists(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "LIST_ROWS", 100)
+    rng = np.random.default_rng(5)
+    side = np.where(np.arange(200) % 2, 0.18, -0.18)  # all differ along one line, which the lists cut
+    rows = np.concatenate([np.ones((200, 1)), side[:, None], rng.normal(size=(200, 62)) * 0.001], axis=1)
+    table = spark.createDataFrame([(i, r.tolist(), 1) for i, r in enumerate(rows)], SCHEMA)
+    found = near_vectors.near_duplicate_vectors(table).collect()
+    assert {(r.n_links, r.component_id) for r in found} == {(199, 0)}
+
+
 def test_labels_keep_vectors_apart(spark):
     table = spark.createDataFrame([(1, [1.0, 0.0], 1), (2, [1.0, 0.0], 2), (3, [2.0, 0.0], 1), (3, [2.0, 0.0], 1)], SCHEMA)
     found = sorted(tuple(r) for r in near_vectors.near_duplicate_vectors(table).collect())
