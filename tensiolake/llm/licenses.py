@@ -18,7 +18,7 @@ ANY_CASE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 #: Every phrase and rule needs one of these.
 POSSIBLE = r"(?i)licen|spdx|cc[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+by|public[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+domain" \
-           r"|hereby|buy[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+me|interacting|invariant|hosted"
+           r"|hereby|buy[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+me|interacting|invariant|hosted|mulan"
 
 
 def _places(words: str, phrase: str) -> str:

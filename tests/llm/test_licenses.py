@@ -41,6 +41,28 @@ def test_rules_and_overlaps(spark):
     assert found[None].labels == "mit" and licenses.scan_licenses(docs.limit(0)).count() == 0
 
 
+def shortest(pattern):
+    """A shortest text that a rule's pattern matches."""
+    text = re.sub(r"(?:\[[^]]*\]|\.|[^()|])(?:[?*]|\{[^}]*\})", "", pattern)
+    text = re.sub(r"\[(.)[^]]*\]\+?", r"\1", text)
+    while "(" in text:
+        text = re.sub(r"\(\?:([^()]*)\)(\??)", lambda m: "" if m[2] else min(m[1].split("|"), key=len), text)
+    assert re.fullmatch(pattern, text)
+    return text
+
+
+def test_every_rule_finds_its_shortest_match(spark):
+    rule_list = rules()
+    texts = [shortest(r.pattern) for r in rule_list]
+    assert all(r.keyword.strip() and r.keyword in t for r, t in zip(rule_list, texts, strict=True))
+    docs = spark.createDataFrame([*enumerate(texts), (-1, "released under the GPLv3 license"), (-2, "Mulan PSL v2")], "doc_id long, text string")
+    found = {r.doc_id: r for r in licenses.scan_licenses(docs).collect()}
+    assert (found[-1].labels, found[-2].labels) == ("gpl", "mulan")
+    for i, (rule, text) in enumerate(zip(rule_list, texts, strict=True)):
+        # a surer rule may match the same words and stand for this one
+        assert any((f.start, f.end) == (0, text.count(" ")) and (f.label == rule.label or f.priority > rule.priority) for f in found[i].finds), text
+
+
 def test_every_rule_can_pass_the_quick_pattern():
     assert len(rules()) > 200
     for r in rules():
