@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tensiolake.llm.centroids import cluster_vectors
 from tensiolake.llm.languages import identify_languages
 from tensiolake.llm.licenses import scan_licenses
 from tensiolake.llm.main_text import extract_main_text
@@ -81,3 +82,8 @@ def document_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None
 def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed, and the rule that decides."""
     return judge_urls(_table(spark, folder, "pages"), URL_RULES, UNWANTED_HOSTS).drop("url")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Forty clusters of the embeddings, with the distance of each to its centroid."""
+    return cluster_vectors(_table(spark, folder, "embeddings"))
