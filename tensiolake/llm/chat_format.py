@@ -88,12 +88,12 @@ def format_conversations(turns: DataFrame, ranks: bytes) -> DataFrame:
     text = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
     row = F.struct("conv_id", "turn", text("role").alias("role"), F.left(text("text"), F.lit(100)).alias("start"))  # enough to order most ties
     schema = turns.select(row.alias("row")).schema.add("ids", T.ArrayType(T.IntegerType())).add("first", "long").add("last", "long")
-    encoded = turns.select(row.alias("row"), text("role").alias("role"), text("text").alias("text")).mapInArrow(_encoder(ranks), schema)
-    order = Window.partitionBy("row.conv_id").orderBy(F.asc_nulls_first("row.turn"), "row.role", "row.start", "ids")
+    encoded = turns.select(row.alias("row"), text("role").alias("role"), text("text").alias("text")).mapInArrow(_encoder(ranks), schema).select("row.*", "ids", "first", "last")
+    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_first("turn"), "role", "start", "ids")
     before = F.coalesce(F.sum(F.size("ids")).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).cast("long")
     placed = encoded.withColumn("position", F.row_number().over(order) - 1).withColumn("first_token", before)
-    loss = F.col("row.role") == "assistant"
-    return placed.select("row.conv_id", "position", "ids", "first_token", F.when(loss, F.col("first_token") + F.col("first")).alias("loss_from"),
+    loss = F.col("role") == "assistant"
+    return placed.select("conv_id", "position", "ids", "first_token", F.when(loss, F.col("first_token") + F.col("first")).alias("loss_from"),
                          F.when(loss, F.col("first_token") + F.col("last")).alias("loss_to"))
 
 
