@@ -208,6 +208,20 @@ def gold_history(spark: SparkSession, source_dir: str, store: TableStore | None
     return stored
 
 
+def gold_history_from_csv(spark: SparkSession, extract_dir: str, diagnosis_catalog: DataFrame, drug_catalog: DataFrame,
+                          store: TableStore | None = None) -> DataFrame:
+    """All-visits ML dataset from the source's own CSV extracts, by way of stored Bronze and Silver tables."""
+    store = store or TableStore(spark)
+    bronze.ingest_csv(store, extract_dir)
+    facts = {t: bronze.from_source_names(store.read(BRONZE_TABLES[t]), t) for t in FACT_TABLES}
+    stored = {name: store.overwrite(df, SILVER_TABLES[name]) for name, df in silver.silver_tables(facts).items()}
+    consolidated = gold.consolidated_encounters(**stored, diagnosis_catalog=diagnosis_catalog, drug_catalog=drug_catalog)
+    features = gold.visit_features(consolidated, encounters=stored["encounters"])
+    history = store.overwrite(gold.gold_history(features), GOLD_HISTORY_TABLE)
+    export_csv(history, store.path("exports/history_csv"))
+    return history
+
+
 def gold_latest(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Latest-visit ML dataset: stored and exported as one CSV file."""
     store = store or TableStore(spark)
@@ -249,13 +263,7 @@ def medallion_run(spark: SparkSession, source_dir: str, store: TableStore | None
     counts += [(r["dim_table"], r["rows"]) for r in dims.collect()]
 
     from_bronze = {t: bronze.from_bronze(store.read(BRONZE_TABLES[t]), t) for t in FACT_TABLES}
-    typed = {
-        "encounters": silver.silver_encounters(from_bronze["encounters"]),
-        "diagnoses": silver.silver_diagnoses(from_bronze["diagnoses"]),
-        "procedures": silver.silver_procedures(from_bronze["procedures"]),
-        "medications": silver.silver_medications(from_bronze["medications"]),
-        "supplies": silver.silver_supplies(from_bronze["supplies"]),
-    }
+    typed = silver.silver_tables(from_bronze)
     stored = {name: store.overwrite(df, SILVER_TABLES[name]) for name, df in typed.items()}
     counts += [(SILVER_TABLES[n], stored[n].count()) for n in typed]
 

@@ -13,8 +13,9 @@ from tensiolake.functions.names import (
     checked_names, clean_catalog_header, clean_fact_header, clean_sheet_name,
     fold_upper_accents_lower,
 )
-from tensiolake.schemas import BRONZE_TABLES, RAW_SCHEMAS
+from tensiolake.schemas import BRONZE_TABLES, RAW_SCHEMAS, SOURCE_FILES, SOURCE_NAMES
 from tensiolake.sources.store import TableStore
+from tensiolake.sources.tables import csv_scan
 from tensiolake.sources.workbooks import sheet_headers, sheet_table, workbook_rows
 
 # Workbook sheet that holds each catalog, as the catalog workbook names them.
@@ -53,6 +54,31 @@ def ingest_facts(store: TableStore, facts: dict[str, DataFrame]) -> DataFrame:
     return store.spark.createDataFrame(report, "bronze_table string, rows bigint, columns int")
 
 
+def ingest_csv(store: TableStore, folder: str) -> DataFrame:
+    """Overwrite one Bronze table per CSV extract of ``folder``, under the source's cleaned column names.
+
+    All extracts are checked first, so a refused load changes no table: an expected column must be there, and
+    an extract must have the columns of its last load, in any order.
+    """
+    extracts = {}
+    for raw_name, file in SOURCE_FILES.items():
+        extract, table = as_text(csv_scan(store.spark, f"{folder.rstrip('/')}/{file}")), BRONZE_TABLES[raw_name]
+        columns = set(extract.columns)
+        missing = {SOURCE_NAMES[f.name] for f in RAW_SCHEMAS[raw_name].fields} - columns
+        if missing:
+            raise ValueError(f"{file} lacks the columns {sorted(missing)}")
+        if store.exists(table) and (changed := columns ^ set(store.read(table).columns)):
+            raise ValueError(f"the columns of {file} differ from its last load in {sorted(changed)}")
+        extracts[table] = extract
+    report = [(table, (stored := store.overwrite(extract, table)).count(), len(stored.columns)) for table, extract in extracts.items()]
+    return store.spark.createDataFrame(report, "bronze_table string, rows bigint, columns int")
+
+
+def from_source_names(bronze: DataFrame, raw_name: str) -> DataFrame:
+    """A Bronze table with the source's column names in the raw layout, which the Silver jobs read."""
+    return bronze.select(*[F.col(SOURCE_NAMES[f.name]).try_cast(f.dataType).alias(f.name) for f in RAW_SCHEMAS[raw_name].fields])
+
+
 # Column-name styles for published sheets: upper-case cleaned names, or the older
 # lower-case style.
 HEADER_STYLES = {"cleaned": clean_catalog_header, "folded_lower": fold_upper_accents_lower}

@@ -109,6 +109,13 @@ def silver_supplies(supplies: DataFrame) -> DataFrame:
                            decimal_from_text("net_value").alias("net_value"))
 
 
+def silver_tables(facts: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The five Silver tables of the raw fact extracts, by extract name."""
+    build = {"encounters": silver_encounters, "diagnoses": silver_diagnoses, "procedures": silver_procedures,
+             "medications": silver_medications, "supplies": silver_supplies}
+    return {name: shape(facts[name]) for name, shape in build.items()}
+
+
 def silver_drug_catalog(drug_catalog: DataFrame) -> DataFrame:
     """Drug catalog with a missing presentation shown as ``'N/A'`` (duplicates kept)."""
     return drug_catalog.select("drug_code", "drug_name",

@@ -63,6 +63,45 @@ LINE_CATALOG = {
     "supplies": "supply_catalog",
 }
 
+# The source's own CSV files and column names, spelled as it spells them.
+SOURCE_FILES = {
+    "encounters": "HTA_FUAS.csv",
+    "diagnoses": "HTA_Diagnosticos.csv",
+    "medications": "HTA_Medicamentos.csv",
+    "procedures": "HTA_Procedimientos.csv",
+    "supplies": "HTA_Insumos.csv",
+}
+SOURCE_NAMES = {
+    "encounter_id": "ID_REGISTRO_REL",
+    "patient_code": "CODIGO_ANONIMIZADO",
+    "sex": "SEXO",
+    "age": "EDAD",
+    "facility_level": "NIVEL_EESS",
+    "service_code": "CODIGO_SERV_PRESTACIONAL",
+    "service": "SERVICIO_PRESTACIONAL",
+    "stay_days": "DIAS_HOSP",
+    "systolic": "PRES_ART_SISTOLICA",
+    "diastolic": "PRES_ART_DIASTOLICA",
+    "staff_type": "TIPO_PERSONAL_SALUD",
+    "destination": "DESTINO_ASEGURADO",
+    "visit_date": "FECHA_ATENCION",
+    "post_fed_flag": "FECATE_POST_FECFED",
+    "is_capitated": "ES_CAPITA",
+    "region": "DEPARTAMENTO",
+    "province": "PROVINCIA",
+    "district": "DISTRITO",
+    "ubigeo": "UBIGEO",
+    "last_consumption_month": "ULTIMO_MES_CONSUMOS",
+    "cutoff_date": "FECHA_CORTE",
+    "diag_code": "CODDIA",
+    "diag_type": "TIPO_DIAGNOSTICO",
+    "drug_code": "COD_MEDICAMENTO",
+    "proc_code": "COD_PROCEDIMIIENTO",
+    "supply_code": "COD_INSUMO",
+    "qty_delivered": "CANTIDAD_ENTREGADA",
+    "net_value": "VALOR_NETO",
+}
+
 # Stored table names of the medallion layers.
 BRONZE_TABLES = {
     "encounters": "bronze_hta",

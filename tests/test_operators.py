@@ -193,9 +193,6 @@ def test_row_count_and_preview(spark, layers):
 
 
 def test_csv_scan_reads_text(spark):
-    from pyspark.sql.types import StringType, StructField, StructType
-
-    from tensiolake.schemas import RAW_SCHEMAS
     from tensiolake.sources.tables import csv_scan
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     # Made-up extract rows for the test, with padding, decimals and empty values.
@@ -206,9 +203,6 @@ def test_csv_scan_reads_text(spark):
     assert all(t == "string" for _, t in df.dtypes)
     got = sorted((tuple(r) for r in df.collect()), key=repr)
     assert got == sorted([("1", "A", " 64 ", "2.5", None), ("2", None, "64.0", "7", "x")], key=repr)
-    typed = csv_scan(spark, folder, schema=StructType(RAW_SCHEMAS["procedure_catalog"].fields + [
-        StructField(name, StringType()) for name in "xyz"]))
-    assert typed.columns == ["proc_code", "proc_name", "x", "y", "z"]
 
 
 def test_money_keeps_small_and_huge_amounts(spark):
