@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tensiolake.operators import rollups
 from tensiolake.plans import (
-    approximate, audits, bronze, classifier, gold, history_table, incremental, lines, patients,
+    approximate, audits, bronze, catalogs, classifier, gold, history_table, incremental, lines, patients,
     reports, silver,
 )
 from tensiolake.schemas import (
@@ -24,6 +24,7 @@ from tensiolake.schemas import (
 )
 from tensiolake.sources.store import TableStore, export_csv
 from tensiolake.sources.tables import RawSource
+from tensiolake.sources.workbooks import workbook_files
 from tensiolake.streaming import encounters as streams
 
 
@@ -85,10 +86,15 @@ def bronze_fact_ingest(spark: SparkSession, source_dir: str, store: TableStore |
     return bronze.ingest_facts(store or TableStore(spark), {t: raw.table(t) for t in FACT_TABLES})
 
 
-def bronze_catalog_ingest(spark: SparkSession, workbook_glob: str,
-                          store: TableStore | None = None) -> DataFrame:
-    """Publish one text-only dimension table per sheet of the catalog workbooks."""
-    return bronze.ingest_workbooks(spark, store or TableStore(spark), workbook_glob)
+def bronze_catalog_ingest(workbooks: DataFrame, store: TableStore | None = None) -> DataFrame:
+    """Publish one text-only dimension table per sheet of the catalog workbooks (path and content)."""
+    return bronze.ingest_workbooks(store or TableStore(workbooks.sparkSession), workbooks)
+
+
+def catalog_workbook_merge(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Merge all released workbooks of the folder into one current dimension table per catalog."""
+    workbooks = spark.read.parquet(f"{source_dir.rstrip('/')}/workbook.parquet")
+    return catalogs.merge_workbooks(store or TableStore(spark), workbooks)
 
 
 def bronze_parquet_copy(spark: SparkSession, source_dir: str, store: TableStore | None = None,
@@ -256,7 +262,7 @@ def medallion_run(spark: SparkSession, source_dir: str, store: TableStore | None
     facts = bronze.ingest_facts(store, {t: raw.table(t) for t in FACT_TABLES})
     counts += [(r["bronze_table"], r["rows"]) for r in facts.collect()]
     if workbook_glob:
-        dims = bronze.ingest_workbooks(spark, store, workbook_glob)
+        dims = bronze.ingest_workbooks(store, workbook_files(spark, workbook_glob))
     else:
         dims = bronze.publish_sheets(store, {bronze.CATALOG_SHEETS[c]: raw.table(c)
                                              for c in CATALOG_TABLES})

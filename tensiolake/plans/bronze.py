@@ -97,18 +97,19 @@ def publish_sheets(store: TableStore, sheets: dict[str, DataFrame],
     return store.spark.createDataFrame(report, "dim_table string, rows bigint, columns int")
 
 
-def ingest_workbooks(spark: SparkSession, store: TableStore, workbook_glob: str) -> DataFrame:
-    """Read every sheet of every workbook matching ``workbook_glob`` and publish one
-    dimension table per sheet name; report each table's rows and columns."""
-    rows = workbook_rows(spark, workbook_glob).cache()
+def ingest_workbooks(store: TableStore, workbooks: DataFrame) -> DataFrame:
+    """Read every sheet of every workbook (path and content) and publish one
+    dimension table per sheet name; report each table's rows and columns.
+
+    Damaged workbooks are listed in the table ``damaged_files`` and add nothing else."""
+    rows = store.stage(workbook_rows(workbooks))
+    store.overwrite(rows.where("sheet is null").select("path", F.get("cells", F.lit(0)).alias("damage")), "damaged_files")
     headers = sheet_headers(rows)
     sheets = {}
     for sheet, header in headers.items():
         names = checked_names(header, clean_catalog_header)
         sheets[sheet] = sheet_table(rows, sheet, header, names)
-    report = publish_sheets(store, sheets)
-    rows.unpersist()
-    return report
+    return publish_sheets(store, sheets)
 
 
 def copy_parquet(spark: SparkSession, store: TableStore, path: str, table: str) -> DataFrame:

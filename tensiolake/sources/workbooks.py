@@ -1,7 +1,7 @@
 """Catalog workbooks (``.xlsx``) read as a Spark job.
 
-Spark has no spreadsheet source, so workbooks are loaded with the ``binaryFile`` source
-and decoded on the executors by a ``mapInPandas`` step: one workbook per input row, many
+Spark has no spreadsheet source, so workbooks come as rows with their content (see ``workbook_files``)
+and are decoded on the executors by a ``mapInPandas`` step: one workbook per input row, many
 workbooks in parallel. An ``.xlsx`` file is a zip of XML parts; the decoder reads the
 sheet list, the shared-string table and each sheet's cells (shared, inline and plain
 values). Formulas and styles are not evaluated: a cell's stored value is used.
@@ -114,7 +114,11 @@ def _decode_batches(batches):
     for pdf in batches:
         rows = []
         for path, content in zip(pdf["path"], pdf["content"]):
-            decoded = decode_workbook(bytes(content))
+            try:
+                decoded = decode_workbook(bytes(content))
+            except Exception as error:  # whatever a damaged file raises
+                rows.append((path, None, 0, False, [f"{type(error).__name__}: {error}"]))
+                continue
             first_row: dict[str, int] = {}
             for sheet, row_no, _ in decoded:
                 first_row[sheet] = min(first_row.get(sheet, row_no), row_no)
@@ -123,15 +127,20 @@ def _decode_batches(batches):
         yield pd.DataFrame(rows, columns=["path", "sheet", "row_no", "is_header", "cells"])
 
 
-def workbook_rows(spark: SparkSession, path_glob: str) -> DataFrame:
-    """Rows of every sheet of every workbook matching ``path_glob``.
+def workbook_files(spark: SparkSession, path_glob: str) -> DataFrame:
+    """path and content of every ``.xlsx`` file matching ``path_glob``."""
+    return (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
+            .load(path_glob).select("path", "content"))
+
+
+def workbook_rows(files: DataFrame) -> DataFrame:
+    """Rows of every sheet of every workbook of ``files`` (path and content).
 
+    A damaged workbook gives one row without a sheet, whose only cell says what is wrong.
     Each workbook is decoded inside one task, so a workbook's size bounds a task's
     memory; many workbooks spread over the cluster.
     """
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
-             .load(path_glob).select("path", "content"))
-    return files.mapInPandas(_decode_batches, WORKBOOK_ROW_SCHEMA)
+    return files.select("path", "content").mapInPandas(_decode_batches, WORKBOOK_ROW_SCHEMA)
 
 
 def sheet_headers(rows: DataFrame) -> dict[str, list[str]]:

@@ -13,7 +13,7 @@ from tensiolake.operators.history import previous_values, recency_rank
 from tensiolake.operators.pairs import pair_counts
 from tensiolake.plans import gold, patients
 from tensiolake.sources.store import TableStore, export_csv
-from tensiolake.sources.workbooks import decode_workbook, sheet_headers, sheet_table, workbook_rows
+from tensiolake.sources.workbooks import decode_workbook, sheet_headers, sheet_table, workbook_files, workbook_rows
 
 
 def _rows(df):
@@ -158,14 +158,18 @@ def test_workbook_job(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     with open(os.path.join(folder, "catalog.xlsx"), "wb") as f:
         f.write(_tiny_workbook())
-    rows = workbook_rows(spark, folder)
+    rows = workbook_rows(workbook_files(spark, folder))
     headers = sheet_headers(rows)
     assert headers == {"Diagnóstico": ["CODE", "NAME"]}
     table = sheet_table(rows, "Diagnóstico", headers["Diagnóstico"])
     got = sorted((tuple(r) for r in table.collect()), key=repr)
     assert got == sorted([("007", "2.5"), ("12", None), ("12", "HIPERTENSIÓN")], key=repr)
-    report = jobs.bronze_catalog_ingest(spark, folder)
+    with open(os.path.join(folder, "cut.xlsx"), "wb") as f:
+        f.write(_tiny_workbook()[:300])
+    store = TableStore(spark)
+    report = jobs.bronze_catalog_ingest(workbook_files(spark, folder), store)
     assert [tuple(r) for r in report.collect()] == [("dim_diagnostico", 3, 2)]
+    assert [r.path.rsplit("/")[-1] for r in store.read("damaged_files").collect()] == ["cut.xlsx"]
 
 
 def test_sql_over_views_and_header_styles(spark, layers):
