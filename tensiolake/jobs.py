@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tensiolake.operators import rollups
 from tensiolake.plans import (
-    approximate, audits, bronze, catalogs, classifier, gold, history_table, incremental, lines, patients,
-    reports, silver,
+    approximate, audits, bronze, catalogs, classifier, codes, gold, history_table, incremental, lines, patients,
+    reports, silver, treatment, versions,
 )
 from tensiolake.schemas import (
     BRONZE_TABLES, CATALOG_TABLES, CONSOLIDATED_TABLE, ENCOUNTER_VIEW, FACT_TABLES, GOLD_HISTORY_TABLE,
@@ -446,6 +446,16 @@ def top_patients_by_drug_cost(spark, source_dir):
     return patients.top_patients_by_drug_cost(Layers(spark, source_dir).consolidated)
 
 
+def medication_adherence(spark, source_dir):
+    layers = Layers(spark, source_dir)
+    return treatment.medication_adherence(layers.encounters, layers.medications)
+
+
+def pressure_control_by_drug(spark, source_dir):
+    layers = Layers(spark, source_dir)
+    return treatment.pressure_control_by_drug(layers.encounters, layers.medications)
+
+
 def approx_patients_by_month(spark, source_dir):
     return approximate.approx_patients_by_month(_se(spark, source_dir))
 
@@ -459,8 +469,16 @@ def approx_top_drugs(spark, source_dir):
     return approximate.approx_top_drugs(layers.encounters, layers.medications)
 
 
-def destination_classifier(spark, source_dir):
-    return classifier.destination_classifier(Layers(spark, source_dir).features)
+def destination_classifier(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Post-visit destinations predicted for held-out patients."""
+    features = (store or TableStore(spark)).stage(Layers(spark, source_dir).features)  # each fitting pass reads them
+    return classifier.destination_classifier(features)
+
+
+def pressure_control_forecast(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Whether held-out patients will be under 140/90 at their next measured visit."""
+    history = classifier.pressure_history(Layers(spark, source_dir).features)
+    return classifier.pressure_control_forecast((store or TableStore(spark)).stage(history))
 
 
 # -- Audits -----------------------------------------------------------------------------
@@ -474,8 +492,18 @@ def encounter_quarantine(spark: SparkSession, source_dir: str, store: TableStore
     accepted rows as separate tables and return one row per failed rule."""
     store = store or TableStore(spark)
     quarantined, accepted = audits.validate_encounters(RawSource(spark, source_dir).encounters)
-    store.overwrite(accepted, "encounters_accepted")
-    return audits.quarantine_reasons(store.overwrite(quarantined, "encounters_quarantine"))
+    store.overwrite(accepted, audits.ACCEPTED_TABLE)
+    return audits.quarantine_reasons(store.overwrite(quarantined, audits.QUARANTINE_TABLE))
+
+
+def quarantine_release(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Repair the quarantined encounter rows and release those that now pass into the accepted table.
+
+    A store that already holds a quarantine is taken as it is; otherwise the folder's encounters are validated first."""
+    store = store or TableStore(spark)
+    if not store.exists(audits.QUARANTINE_TABLE):
+        encounter_quarantine(spark, source_dir, store)
+    return audits.release_quarantined(store)
 
 
 def orphan_lines(spark, source_dir):
@@ -494,6 +522,18 @@ def catalog_misses(spark, source_dir):
                                  {c: raw.table(c) for c in CATALOG_TABLES})
 
 
+def line_code_standards(spark, source_dir):
+    raw = RawSource(spark, source_dir)
+    return codes.line_code_standards({t: raw.table(t) for t in LINE_TABLES},
+                                     {c: raw.table(c) for c in CATALOG_TABLES})
+
+
+def encounter_version_history(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Every version of each encounter with the extracts between which it held, as a stored table."""
+    store = store or TableStore(spark)
+    return store.overwrite(versions.encounter_versions(RawSource(spark, source_dir).encounters), "encounter_versions")
+
+
 def extract_reporting_lag(spark, source_dir):
     return audits.extract_reporting_lag(RawSource(spark, source_dir).encounters)
 

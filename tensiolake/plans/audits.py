@@ -18,6 +18,7 @@ from tensiolake.functions.parsing import (
 )
 from tensiolake.plans.silver import STUDY_DISTRICT, STUDY_REGION, study_district
 from tensiolake.schemas import CATALOG_KEYS, ENCOUNTER_COLUMNS, LINE_CATALOG
+from tensiolake.sources.store import TableStore
 
 VERSION_KEYS = ["encounter_id", "cutoff_date"]
 # Raw columns compared between an encounter's first and last version.
@@ -68,6 +69,38 @@ def quarantine_reasons(quarantined: DataFrame) -> DataFrame:
     return quarantined.select("encounter_id", "cutoff_date", F.explode("reasons").alias("reason"))
 
 
+REPAIRED_COLUMNS = ["visit_date", "age", "systolic", "diastolic"]
+ACCEPTED_TABLE, QUARANTINE_TABLE = "encounters_accepted", "encounters_quarantine"
+
+
+def repair(rows: DataFrame) -> DataFrame:
+    """``rows`` with values rewritten whose meaning is clear: blank text becomes NULL, an ISO date yyyyMMdd and a number such
+    as ``64.0`` a whole number. Everything else stays as it is."""
+    date = F.col("visit_date")
+    iso = date.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & F.try_to_date(date, "yyyy-MM-dd").isNotNull()
+    repaired = {"visit_date": F.when(iso, F.replace(date, F.lit("-"), F.lit(""))).otherwise(date)}
+    for c in REPAIRED_COLUMNS[1:]:
+        text = F.trim(c)
+        repaired[c] = F.when(text.rlike(r"^[+-]?[0-9]+\.0+\z"), F.substring_index(text, ".", 1)).otherwise(F.col(c))
+    return rows.withColumns({c: F.when(F.trim(c) != "", value) for c, value in repaired.items()})
+
+
+def release_quarantined(store: TableStore) -> DataFrame:
+    """Repair the rows in quarantine, check them again and move those that now pass to the accepted table.
+
+    Rows that still fail stay in quarantine as they came. Returns, for each row that was there, the repaired columns, the rules it still
+    fails, ascending, and whether it was released. Accepted rows are merged by their key before they leave the quarantine, so a
+    release that was stopped in between can be repeated and adds nothing twice.
+    """
+    quarantined = store.read(QUARANTINE_TABLE)
+    checked = store.stage(repair(quarantined.drop("reasons")).withColumn("reasons", F.array_sort(_failed_rules()))
+                          .withColumn("released", F.size("reasons") == 0))
+    released = checked.where("released").drop("reasons", "released")
+    store.upsert(released, ACCEPTED_TABLE, VERSION_KEYS)
+    store.switch(quarantined.join(released.select(*VERSION_KEYS), VERSION_KEYS, "left_anti"), QUARANTINE_TABLE)
+    return checked.select(*VERSION_KEYS, *REPAIRED_COLUMNS, "reasons", "released")
+
+
 def orphan_lines(encounters: DataFrame, lines: dict[str, DataFrame]) -> DataFrame:
     """Per line table: lines, lines with a NULL key and lines whose key matches no
     encounter (any version, any region)."""

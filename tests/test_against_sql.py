@@ -5,7 +5,7 @@ repeated rows and repeated keys)."""
 import pytest
 
 from tensiolake import jobs
-from tensiolake.plans import audits, gold, history_table, lines, patients, reports, silver
+from tensiolake.plans import audits, codes, gold, history_table, lines, patients, reports, silver, treatment, versions
 from tests.oracle import assert_matches_sql, duck
 
 CASES = {
@@ -67,6 +67,10 @@ CASES = {
     "catalog_misses": (jobs.catalog_misses, audits.CATALOG_MISSES_SQL),
     "extract_reporting_lag": (jobs.extract_reporting_lag, audits.EXTRACT_REPORTING_LAG_SQL),
     "correction_changes": (jobs.correction_changes, audits.CORRECTION_CHANGES_SQL),
+    "encounter_version_history": (jobs.encounter_version_history, versions.ENCOUNTER_VERSIONS_SQL),
+    "medication_adherence": (jobs.medication_adherence, treatment.MEDICATION_ADHERENCE_SQL),
+    "pressure_control_by_drug": (jobs.pressure_control_by_drug, treatment.PRESSURE_CONTROL_BY_DRUG_SQL),
+    "line_code_standards": (jobs.line_code_standards, codes.LINE_CODE_STANDARDS_SQL),
     "district_coverage": (jobs.district_coverage, audits.DISTRICT_COVERAGE_SQL),
 }
 
