@@ -75,16 +75,16 @@ def _records(batches):
 def _cuts(spark: SparkSession, folder: str) -> DataFrame:
     """Each archive's text between two openings, with the stretch of the file a task read it from."""
     return (spark.read.option("lineSep", OPENING).text(folder)
-            .select("value", F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("stretch"),
-                    F.monotonically_increasing_id().alias("seq")))
+            .select("value", F.unhex(F.sha2(F.col("value").cast("binary"), 256)).alias("digest"), F.xxhash64("_metadata.file_path").alias("file"),
+                    F.col("_metadata.file_block_start").alias("stretch"), F.monotonically_increasing_id().alias("seq")))
 
 
 def find_records(cuts: DataFrame) -> DataFrame:
-    """(file, stretch, seq, at, record) of each cut: where it starts and the true record it belongs to
-    (null before the first record)."""
+    """(file, at, record, digest) of each cut: where it starts, the true record it belongs to
+    (null before the first record) and the hash of its text."""
     head = F.substring_index("value", BLANK_LINE, 1)
     length = F.regexp_extract(head, r"(?i)(?:^|\r\n)content-length: *([0-9]{1,18}) *(?:\r\n|$)", 1).try_cast("long")
-    cuts = stored(cuts.select("file", "stretch", "seq", (F.octet_length("value") + len(OPENING)).cast("long").alias("size"),
+    cuts = stored(cuts.select("file", "stretch", "seq", "digest", (F.octet_length("value") + len(OPENING)).cast("long").alias("size"),
                               (F.octet_length(head) + length + 2 * len(BLANK_LINE) + len(OPENING)).alias("own")))
     before = Window.partitionBy("file").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     stretches = cuts.groupBy("file", "stretch").agg(F.sum("size").alias("n")).select(
@@ -116,7 +116,8 @@ def find_records(cuts: DataFrame) -> DataFrame:
     last = Window.partitionBy("file").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     carried = found.groupBy("file", "stretch").agg(F.max("record").alias("last")).select("file", "stretch", F.max("last").over(last).alias("carried"))
     record = F.when(F.col("record") >= 0, F.col("record")).when(F.col("carried") >= 0, F.col("carried"))
-    return found.join(carried, ["file", "stretch"]).select("file", "stretch", "seq", "at", record.alias("record"))
+    found = found.join(carried, ["file", "stretch"]).select("file", "stretch", "seq", "at", record.alias("record"))
+    return found.join(cuts.select("file", "stretch", "seq", "digest"), ["file", "stretch", "seq"]).select("file", "at", "record", "digest")
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,14 +127,18 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     A revisit has no payload of its own; its length and digest are those its headers give.
     """
     places = stored(find_records(_cuts(spark, folder)))
-    parts = places.groupBy("file", "record").agg(F.count("*").alias("parts"))
-    # most cuts are whole records; only the others are looked up
-    others = small_side(places.join(parts, ["file", "record"], "left").where("record is null or parts > 1")
-                        .select("file", "stretch", "seq", "at", "record"))
-    cuts, cut = _cuts(spark, folder), ["file", "stretch", "seq"]
-    joined = cuts.join(others.where("record is not null"), cut).groupBy("file", "record").agg(F.array_sort(F.collect_list(F.struct("at", "value"))).alias("all"))
+    sizes = places.groupBy("file", "record").agg(F.count("*").alias("parts"))
+    places = places.join(sizes, ["file", "record"], "left").withColumn("whole", F.col("record").isNotNull() & (F.col("parts") == 1))
+    # Most cuts are whole records. The texts of the others are looked up by their hash: the archives are read again
+    # here, and tasks may then cut the files elsewhere. Cuts with equal texts are alike, so it doesn't matter which is taken.
+    parts = stored(places.where("not whole").select("file", "at", "record", "digest"))
+    digests = small_side(parts.select("digest").distinct())
+    cuts = _cuts(spark, folder).select("digest", "value")
+    texts = cuts.join(digests, "digest", "left_semi").groupBy("digest").agg(F.first("value").alias("value"))
+    joined = parts.where("record is not null").join(texts, "digest").groupBy("file", "record").agg(F.array_sort(F.collect_list(F.struct("at", "value"))).alias("all"))
     joined = joined.select(F.array_join(F.transform("all", lambda p: p["value"]), OPENING).alias("value"))
-    whole = cuts.join(others, cut, "left_anti").select("value").unionAll(joined)
+    quoted = places.where("whole").join(digests, "digest", "left_semi").select("digest").join(texts, "digest").select("value")  # records that a payload repeats
+    whole = cuts.join(digests, "digest", "left_anti").select("value").unionAll(joined).unionAll(quoted)
 
     def field(text, name, value):
         return F.regexp_extract(text, rf"(?i)(?:^|\r\n){name}: *{value}", 1)

@@ -44,6 +44,26 @@ def test_pages_come_back(spark):
     assert again == wanted(rows)
 
 
+def test_splits_may_change_while_archives_are_read(spark):
+    """As when executors come or go between planning and reading. One payload repeats a whole record, another quotes many."""
+    rows = [(i, f"http://h/{i}", f"page {i} " * 40 + (QUOTE * 9 if i % 5 == 0 else "")) for i in range(400)]
+    folder = work_root(spark)
+    warc.write_archives(spark.createDataFrame(rows[:1], "page_id long, url string, html string"), folder)
+    record = "".join(r.value for r in spark.read.option("wholetext", True).text(folder).collect())
+    rows.append((900, "u", f"{record}{record}"))
+    folder = work_root(spark)
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(2), folder)
+    found = warc.read_archives(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    settings = {"spark.sql.files.minPartitionNum": "37", "spark.sql.files.openCostInBytes": "1000"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        assert sorted((tuple(r) for r in found.collect()), key=str) == wanted(rows)
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
+
 def test_no_pages(spark):
     folder = work_root(spark)
     warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), folder)
