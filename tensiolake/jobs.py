@@ -8,8 +8,6 @@ stored, read back.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -243,8 +241,7 @@ def patient_day_history(spark: SparkSession, source_dir: str, store: TableStore
     layers = Layers(spark, source_dir)
     rows = history_table.patient_day_history(layers.encounters_wide, layers.diagnoses,
                                              layers.raw.diagnosis_catalog)
-    return history_table.merge_history(spark, rows, store.path("hd_universal_hta"),
-                                       store.path(f"_staging/{uuid.uuid4().hex}"))
+    return store.upsert(rows, history_table.HISTORY_TABLE, history_table.HISTORY_KEYS, check_keys=False, buckets=incremental.UPSERT_BUCKETS)
 
 
 def medallion_run(spark: SparkSession, source_dir: str, store: TableStore | None = None,

@@ -1,5 +1,5 @@
 """Patient-day history: diagnosed visits, one row per patient and day, with the previous
-day's visit date, pressures and destination, kept in a path-addressed table that later
+day's visit date, pressures and destination, kept in a stored table that later
 runs upsert by ``(patient_code, visit_date)``.
 
 A visit is paired with each of its diagnosis lines whose code is in the catalog. Within
@@ -11,13 +11,13 @@ patient-day, so its groups are bounded by calendar days.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tensiolake.operators.lookups import least_name_per_code
 from tensiolake.plans.silver import SILVER_DIAGNOSES_SQL, SILVER_ENCOUNTERS_WIDE_SQL
-from tensiolake.sources.store import read_path_table
 
+HISTORY_TABLE = "hd_universal_hta"
 HISTORY_KEYS = ["patient_code", "visit_date"]
 WIDE_COLUMNS = ["encounter_id", "patient_code", "sex", "age", "facility_level", "service_code",
                 "service", "stay_days", "systolic", "diastolic", "staff_type", "destination",
@@ -57,25 +57,6 @@ def patient_day_history(wide: DataFrame, diagnoses: DataFrame,
         F.col("_prev.di").alias("prev_diastolic"), F.col("_prev.dest").alias("prev_destination"))
 
 
-def merge_history(spark: SparkSession, history: DataFrame, path: str,
-                  staging_path: str) -> DataFrame:
-    """Create the history table at ``path`` when missing, otherwise upsert ``history``
-    into it by patient and day; returns the stored table.
-
-    The merged rows are written to ``staging_path`` (a fresh folder per run) before they
-    replace the table, because Spark does not overwrite a path it is reading.
-    """
-    current = read_path_table(spark, path)
-    if current is None:
-        history.write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
-    merged = (current.join(history.select(*HISTORY_KEYS), HISTORY_KEYS, "left_anti")
-              .unionByName(history))
-    merged.write.mode("overwrite").parquet(staging_path)
-    spark.read.parquet(staging_path).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 # Reference SQL (DuckDB) for the patient-day history, over the raw tables.
 PATIENT_DAY_HISTORY_SQL = f"""
 WITH w AS ({SILVER_ENCOUNTERS_WIDE_SQL}), dl AS ({SILVER_DIAGNOSES_SQL}),

@@ -9,6 +9,7 @@ that was stopped can be repeated. One writer at a time; this is not a transactio
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Sequence
 
@@ -18,8 +19,11 @@ from pyspark.sql import functions as F
 
 from tensiolake.session import work_root
 
-# Hash-bucket column of tables stored for bucketed upserts.
-BUCKET = "_bucket"
+# Tables stored for bucketed upserts are partitioned by a hash of their keys; the column's name ends in the number of buckets.
+BUCKET = "_bucket_of_"
+# Rows of a bucket beyond which the table gets more buckets.
+BUCKET_ROWS = 1_000_000
+WIDER = "__wider"
 
 
 class TableStore:
@@ -44,7 +48,10 @@ class TableStore:
         return f"`{self.database}`.`{name}`"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database}.{name}")
+        there = lambda table: self.spark.catalog.tableExists(f"{self.database}.{table}")
+        if not there(name) and there(name + WIDER):  # a change of buckets was stopped before its last step
+            self.spark.sql(f"ALTER TABLE {self.qualified(name + WIDER)} RENAME TO {self.qualified(name)}")
+        return there(name)
 
     # -- reads ----------------------------------------------------------------------
     def read(self, name: str) -> DataFrame:
@@ -77,7 +84,8 @@ class TableStore:
 
         With ``buckets`` the table is stored partitioned by a hash bucket of the keys and
         only the buckets the source touches are read and replaced; without it the whole
-        table is.
+        table is. A table starts with that many buckets and gets more as it grows, so a small batch
+        leaves most of a large table alone.
         """
         keys = list(keys)
         if check_keys:
@@ -88,41 +96,63 @@ class TableStore:
                      remove: DataFrame, buckets: int | None = None) -> DataFrame:
         """Delete target rows whose ``keys`` appear in ``remove`` (NULL-safe), then add
         ``rows``. With ``buckets`` only the touched hash buckets are rewritten."""
-        keys = list(keys)
+        keys, bucket = list(keys), None
         if buckets:
-            rows = rows.withColumn(BUCKET, bucket_of(keys, buckets))
-            remove = remove.withColumn(BUCKET, bucket_of(keys, buckets))
+            rows, bucket = self.in_buckets(rows, name, keys, buckets)
+            remove, _ = self.in_buckets(remove, name, keys, buckets)
         if not self.exists(name):
-            self.overwrite(rows, name, partition_by=[BUCKET] if buckets else None)
-            return self.read_without_buckets(name)
+            self.overwrite(rows, name, partition_by=[bucket] if bucket else None)
+            return self.fit_buckets(name, keys)
         target, touched = self.read(name), None
         if buckets:
-            touched = values_of(remove.select(BUCKET).unionByName(rows.select(BUCKET)))  # <= buckets numbers
-            target = target.where(F.col(BUCKET).isin(touched))
+            touched = values_of(remove.select(bucket).unionByName(rows.select(bucket)))  # <= buckets numbers
+            target = target.where(F.col(bucket).isin(touched))
         removed = remove.select(*[F.col(k).alias(f"_r_{k}") for k in keys]).distinct()
         cond = None
         for k in keys:
             c = target[k].eqNullSafe(removed[f"_r_{k}"])
             cond = c if cond is None else cond & c
-        return self.switch(target.join(removed, cond, "left_anti").unionByName(rows), name, touched)
+        self.switch(target.join(removed, cond, "left_anti").unionByName(rows), name, touched)
+        return self.fit_buckets(name, keys)
+
+    def in_buckets(self, rows: DataFrame, name: str, keys: Sequence[str], buckets: int) -> tuple[DataFrame, str]:
+        """``rows`` with the bucket column of table ``name``, or of a new table with ``buckets``, and that column's name."""
+        column = (bucket_column(self.read(name)) if self.exists(name) else None) or f"{BUCKET}{buckets}"
+        return rows.withColumn(column, bucket_of(keys, int(column.removeprefix(BUCKET)))), column
+
+    def fit_buckets(self, name: str, keys: Sequence[str]) -> DataFrame:
+        """Store the table anew with more buckets once they hold over twice ``BUCKET_ROWS`` rows on average.
+
+        Their number at least doubles each time, so over a table's life this costs no more than writing it a few times."""
+        rows = self.read(name)
+        column = bucket_column(rows)
+        if column and (count := rows.count()) > 2 * BUCKET_ROWS * (buckets := int(column.removeprefix(BUCKET))):  # counted from file footers
+            wider = buckets * 2 ** math.ceil(math.log2(count / BUCKET_ROWS / buckets))
+            rows = rows.drop(column).withColumn(f"{BUCKET}{wider}", bucket_of(keys, wider))
+            (rows.write.mode("overwrite").format("parquet").option("path", f"{self.path(name)}__{uuid.uuid4().hex}")
+             .partitionBy(f"{BUCKET}{wider}").saveAsTable(self.qualified(name + WIDER)))
+            self.spark.sql(f"DROP TABLE {self.qualified(name)}")  # its files stay
+            self.exists(name)
+        return self.read_without_buckets(name)
 
     def switch(self, rows: DataFrame, name: str, buckets: list[int] | None = None) -> DataFrame:
         """Write ``rows`` to a fresh folder and let the table, or just its ``buckets``, read
         that folder from now on; a bucket without rows becomes empty."""
         table, path = self.qualified(name), f"{self.path(name)}__{uuid.uuid4().hex}"
         rows = rows.select(*self.read(name).columns)
+        bucket_name = bucket_column(rows)
         if buckets is None:
             rows.write.parquet(path)
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
         else:
-            rows.write.partitionBy(BUCKET).parquet(path)
-            filled = values_of(self.spark.read.schema(rows.schema).parquet(path).select(BUCKET)) if buckets else []
+            rows.write.partitionBy(bucket_name).parquet(path)
+            filled = values_of(self.spark.read.schema(rows.schema).parquet(path).select(bucket_name)) if buckets else []
             stored = {r[0] for r in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
             for bucket in buckets:
-                partition, place = f"PARTITION ({BUCKET} = {bucket})", f"'{path}/{BUCKET}={bucket}'"
+                partition, place = f"PARTITION ({bucket_name} = {bucket})", f"'{path}/{bucket_name}={bucket}'"
                 if bucket not in filled:
                     self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {partition}")
-                elif f"{BUCKET}={bucket}" in stored:
+                elif f"{bucket_name}={bucket}" in stored:
                     self.spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION {place}")
                 else:
                     self.spark.sql(f"ALTER TABLE {table} ADD {partition} LOCATION {place}")
@@ -140,7 +170,7 @@ class TableStore:
 
     def read_without_buckets(self, name: str) -> DataFrame:
         df = self.read(name)
-        return df.drop(BUCKET) if BUCKET in df.columns else df
+        return df.drop(column) if (column := bucket_column(df)) else df
 
     def create_or_replace_view(self, view: str, table: str) -> DataFrame:
         """Create or replace a persistent catalog view that reads the stored table."""
@@ -149,6 +179,10 @@ class TableStore:
         return self.read(view)
 
 
+def bucket_column(df: DataFrame) -> str | None:
+    return next((c for c in df.columns if c.startswith(BUCKET)), None)
+
+
 def bucket_of(keys: Sequence[str], buckets: int) -> F.Column:
     """Hash bucket of the key columns, in ``[0, buckets)``."""
     return F.pmod(F.xxhash64(*keys), F.lit(buckets))

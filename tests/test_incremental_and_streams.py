@@ -172,10 +172,67 @@ def test_incremental_stopped_between_its_writes_takes_only_new_extracts(spark, s
     raw.encounter_rows = corrected[0]
     assert incremental.refresh_latest_by_extract(store, raw).count() == 1
     raw.encounter_rows = corrected[0].unionByName(corrected[1])
-    assert incremental.pending_cutoffs(store, incremental.LATEST_INCREMENTAL_TABLE, raw.encounter_rows) == ["20240229"]
+    pending = incremental.pending_cutoffs(store, incremental.LATEST_INCREMENTAL_TABLE, encounters=raw.encounter_rows)
+    assert pending == {"encounters": ["20240229"]}
     _stop_once(store, monkeypatch, incremental.LATEST_INCREMENTAL_TABLE)
     with pytest.raises(RuntimeError):
         incremental.refresh_latest_by_extract(store, raw)
     result = incremental.refresh_latest_by_extract(store, raw)
     assert [r["patient_code"] for r in result.collect()] == ["P2"]
     assert _rows(incremental.refresh_latest_by_extract(store, raw)) == _rows(result)
+
+
+def test_lines_that_arrive_a_day_late_are_taken(spark, sf001, few_extracts):
+    from tensiolake.plans import gold
+    raw, store = _Subset(spark, sf001, few_extracts[1][:1]), TableStore(spark)
+    late = {"medications", "supplies"}
+    table = raw.table
+    raw.table = lambda name: table(name).limit(0) if name in late else table(name)
+    incremental.refresh_latest_by_extract(store, raw)
+    late.clear()
+    result = incremental.refresh_latest_by_extract(store, raw)
+    layers = jobs.Layers(spark, sf001)
+    layers.raw = raw
+    assert _rows(result) == _rows(gold.gold_latest(layers.features))
+    assert result.where("medication_lines > 0 and principal_diagnosis != 'SIN DIAGNOSTICO'").count() > 0
+
+
+def test_history_merge_stopped_before_its_switch_keeps_the_stored_rows(spark, sf001, monkeypatch):
+    store = TableStore(spark)
+    stored = _rows(jobs.patient_day_history(spark, sf001, store))
+    sql = spark.sql
+
+    def stopped(statement, *args, **kwargs):
+        if "SET LOCATION" in statement:
+            raise RuntimeError("stopped")
+        return sql(statement, *args, **kwargs)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(spark, "sql", stopped)
+        with pytest.raises(RuntimeError):
+            jobs.patient_day_history(spark, sf001, store)
+    assert _rows(store.read_without_buckets("hd_universal_hta")) == stored
+    assert _rows(jobs.patient_day_history(spark, sf001, store)) == stored
+
+
+def test_buckets_follow_the_size_of_a_table(spark, monkeypatch):
+    from tensiolake.sources import store as tables
+    monkeypatch.setattr(tables, "BUCKET_ROWS", 100)
+    store = TableStore(spark)
+    numbers = lambda first, last: spark.range(first, last).selectExpr("id as k", "id % 7 as v")
+    files = lambda: set(store.read("t").inputFiles())
+    store.upsert(numbers(0, 150), "t", ["k"], buckets=2)
+    assert "_bucket_of_2" in store.read("t").columns
+    store.upsert(numbers(100, 5000), "t", ["k"], buckets=2)
+    assert "_bucket_of_64" in store.read("t").columns
+    before = files()
+    result = store.upsert(numbers(4999, 5003), "t", ["k"], buckets=2)
+    assert _rows(result) == [(k, k % 7) for k in sorted(range(5003), key=lambda k: repr((k, k % 7)))]
+    assert len(before - files()) <= 4 * 8 and len(before & files()) >= len(before) * 0.8
+
+    own = spark.sql
+    with monkeypatch.context() as patch:  # stopped between dropping the old table and renaming the new one
+        patch.setattr(spark, "sql", lambda text: (_ for _ in ()).throw(RuntimeError()) if "RENAME" in text else own(text))
+        with pytest.raises(RuntimeError):
+            store.upsert(numbers(5000, 20_000), "t", ["k"], buckets=2)
+    assert store.exists("t") and store.read("t").count() == 20_000
