@@ -34,8 +34,8 @@ PATIENT_VERSIONS_TABLE = "stream_latest_visit_versions"
 MONTH_VERSIONS_TABLE = "stream_monthly_visits_versions"
 PATIENT_TABLE = "stream_latest_visit"
 MONTH_TABLE = "stream_monthly_visits"
-# Hash buckets of the stored version table; a batch rewrites only the buckets it touches.
-VERSION_BUCKETS = 16
+# Hash buckets that a stored version table starts with; it gets more as it grows, and a batch rewrites only those it touches.
+VERSION_BUCKETS = 1
 
 
 def encounter_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
