@@ -1,18 +1,21 @@
 """The main text of web pages: the article without menus, adverts and other page furniture.
 
-The standard library's HTML parser reports a page's tags and text in order. They become lines, one for
-each block of text, outside elements that hold other things by their tag or their whole class, id or role; such a
-mark does not count on a box around the article itself. A line's ratio of text to
-tags is smoothed over its neighbours with Gaussian weights, and lines above a threshold
-count as content. An ``article`` or ``main`` around nearly all content is the article, and its lines make the text. On pages
-without one, the smallest element that holds nearly all content is its core. Title, introduction and
-notes may stand around the core, so all other text is kept too, save lines of nothing but links, which are menus.
+The standard library's HTML parser reports a page's tags and text in order. They become a tree of elements and lines, one line
+for each block of text. Elements that hold other things by their tag or their class, id or role are left
+out, but a mark that only hints at that does not count on a box around the article. Where an ``article`` or ``main`` is marked, its lines
+make the text. Elsewhere a line's ratio of text to tags is smoothed over its neighbours with Gaussian weights, and lines above
+a threshold count as content. The smallest element that holds nearly all of them is the article's core, and the smallest one around it with a
+heading is the article.
+
+All steps take time in proportion to the page, also if tags are never closed.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -36,107 +39,108 @@ BOXES = set("head header form".split())
 BOX_NAMES = set("banner left-sidebar masthead modal newsletter newsletter-signup notice notices paywall popup promo promotion related related-articles "
                 "related-posts right-sidebar search search-box search-form share share-buttons sharing sidebar side-bar sidebar-left sidebar-right "
                 "site-header social social-links social-share sponsor sponsored subscribe widget".split())
+#: Words that say the same as part of a name, outside marked articles and as a hint only.
+HINTS = set("ad ads advert adverts bottom breadcrumb breadcrumbs comment comments consent cookie cookies copyright disclaimer footer legal menu nav navbar "
+            "newsletter notice notices promo related replies share sharing sidebar social sponsored subscribe topbar".split())
 #: Elements whose id names a part of the page; elsewhere it is a link target, often made from a heading.
 NAMED = ("div", "ul", "ol", "table", "section")
-SEEN, BOX, HIDDEN = 0, 1, 2
+SEEN, BOX, HIDDEN, SILENT = 0, 1, 2, 3
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span "
              "strike strong sub sup time tt u var wbr img".split())
+#: Elements that a start tag closes if they were left open, and those beyond which it doesn't look.
+CLOSES = ({"li": ({"li"}, {"ul", "ol", "menu"})} | dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, {"dl"})) | dict.fromkeys(("td", "th"), ({"td", "th"}, {"tr", "table"}))
+          | {"tr": ({"tr"}, {"table"})} | dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot"}, {"table"})))
 ARTICLE = ("article", "main")
 HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+PAGE = ("", "html", "body")
 HELD = 0.9
 SPREAD = 1.5
-UNFINISHED_TAG = re.compile(r"<(?:[a-zA-Z/!?][^<>]*)?$")
+UNFINISHED_TAG = re.compile(r"<[a-zA-Z/!?][^<>]*$")
 
 
-class Lines(HTMLParser):
-    """Collects lines as (text, tags in it, enclosing elements as numbers); ``menus`` tells which are only links.
+class Element(NamedTuple):
+    """An element of the tree; those inside have larger numbers."""
+
+    name: str
+    parent: int
+    mark: int  # what its own tag and names say: SEEN, BOX (a hint), HIDDEN or SILENT (never text)
+    block: int  # the innermost element around its text that is no inline element or paragraph
+    within: bool  # inside an article
+    linked: bool
+    heading: bool
 
-    Elements numbered in ``kept`` are no furniture, whatever their names.
-    """
 
-    def __init__(self, kept: frozenset[int] = frozenset()):
+class Tree(HTMLParser):
+    """Collects a page's elements, and its lines as (number of tags, parts), each part an element and its text."""
+
+    def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
-        self.menus: list[bool] = []
-        self.open: list[tuple[str, int, int, bool]] = []  # name, number, SEEN, BOX or HIDDEN, whether inside a link
-        self.kept = kept
-        self.size = 0  # characters that are not HIDDEN
-        self.boxes: dict[int, tuple[int, bool]] = {}  # BOX elements: size at their start, whether inside an article
-        self.held: dict[int, int] = {}  # characters in them
-        self.around_main: set[int] = set()
-        self.around_article: set[int] = set()
-        self.article_seen = False
-        self.articles: set[int] = set()
-        self.number = self.tags = 0
-        self.parts: list[str] = []
-        self.unlinked = False
-
-    def _end_line(self):
-        text = " ".join("".join(self.parts).split())
-        if text:
-            self.lines.append((text, self.tags, tuple(n for name, n, *_ in self.open if name not in INLINE and name != "p")))
-            self.menus.append(not self.unlinked and not any(name in HEADINGS for name, *_ in self.open))
-        self.parts, self.tags, self.unlinked = [], 0, False
+        self.elements = [Element("", 0, SEEN, 0, False, False, False)]
+        self.open = [0]
+        self.names: Counter[str] = Counter()  # of open elements
+        self.lines: list[tuple[int, list[tuple[int, str]]]] = []
+        self.parts: list[tuple[int, str]] = []
+        self.tags = 0
+
+    def end_line(self):
+        if self.parts:
+            self.lines.append((self.tags, self.parts))
+            self.parts = []
+        self.tags = 0
 
     def _leave(self, k: int):
-        if self.boxes:
-            for _, number, *_ in self.open[k:]:
-                if number in self.boxes:
-                    self.held[number] = self.size - self.boxes[number][0]
+        for number in self.open[k:]:
+            self.names[self.elements[number].name] -= 1
         del self.open[k:]
 
-    def _furniture(self, tag, attrs, within: bool) -> int:
-        """What an element's own name, class, id and role say."""
-        if tag in NO_TEXT or tag in OTHER:
+    def _close(self, names: set[str], within) -> None:
+        """Leave the innermost open element of ``names``, unless one for which ``within`` holds is met before."""
+        if any(map(self.names.get, names)):
+            for k in range(len(self.open) - 1, 0, -1):
+                name = self.elements[self.open[k]].name
+                if name in names:
+                    return self._leave(k)
+                if within(name):
+                    return None
+        return None
+
+    def _mark(self, tag, attrs, within: bool) -> int:
+        if tag in NO_TEXT:
+            return SILENT
+        if tag in OTHER:
             return HIDDEN
-        if tag in ("html", "body", *ARTICLE):
-            return SEEN
+        if not attrs:
+            return BOX if tag in BOXES and not (tag == "header" and within) else SEEN
         given = {k: v.lower().replace("_", "-").split() for k, v in attrs if k in ("class", "id", "role") and v}
         if tag not in NAMED or (within and (tag == "section" or "section" in given.get("class", ()))):
             given.pop("id", None)
         names = {name for some in given.values() for name in some}
+        if tag in ("html", "body", "main"):
+            return SEEN
+        if tag == "article":
+            return HIDDEN if {"comment", "comments"} & names else SEEN
         if not OTHER_NAMES.isdisjoint(names) or any(k == "hidden" for k, _ in attrs):
             return HIDDEN
-        return BOX if (tag in BOXES and not (tag == "header" and within)) or not BOX_NAMES.isdisjoint(names) else SEEN
-
-    def around_text(self) -> frozenset[int]:
-        """Elements marked as furniture that are boxes around the article: they hold ``main``, the
-        page's only articles, or most of the text of a page or article."""
-        self._leave(0)
-        most = {e for e, n in self.held.items() if 2 * n > self.size and (self.boxes[e][1] or not self.article_seen)}
-        return frozenset(self.around_main | most | (set() if self.article_seen else self.around_article))
+        hinted = not BOX_NAMES.isdisjoint(names) or (not within and any(not HINTS.isdisjoint(name.split("-")) for name in names))
+        return BOX if hinted or (tag in BOXES and not (tag == "header" and within)) else SEEN
 
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE:
-            self._end_line()
-            for k in range(len(self.open) - 1, -1, -1):  # a block ends a paragraph left open
-                if self.open[k][0] == "p":
-                    self._leave(k)
-                    break
-                if self.open[k][0] not in INLINE:
-                    break
+            self.end_line()
+            self._close({"p"}, lambda name: name not in INLINE)  # a block ends a paragraph left open
+            if tag in CLOSES:
+                same, around = CLOSES[tag]
+                self._close(same, around.__contains__)
         self.tags += 1
         if tag in VOID:
             return
-        self.number += 1
-        hidden = self.open[-1][2] if self.open else SEEN
-        within = any(name in ARTICLE for name, *_ in self.open)
-        if hidden != HIDDEN and self.number not in self.kept:
-            own = self._furniture(tag, attrs, within)
-            if own == BOX:
-                self.boxes[self.number] = self.size, within
-            hidden = max(hidden, own)
-        if tag in ARTICLE:
-            self.articles.add(self.number)
-            self.article_seen |= hidden == SEEN
-            if hidden != SEEN:
-                marked = {n for name, n, state, _ in self.open if state != SEEN and name not in NO_TEXT}
-                if tag == "main":
-                    self.around_main |= marked
-                elif hidden == BOX:
-                    self.around_article |= marked
-        linked = bool(self.open and self.open[-1][3]) or (tag == "a" and any(k == "href" for k, _ in attrs))
-        self.open.append((tag, self.number, hidden, linked))
+        number, parent = len(self.elements), self.open[-1]
+        above = self.elements[parent]
+        self.elements.append(Element(
+            tag, parent, self._mark(tag, attrs, above.within), above.block if tag in INLINE or tag == "p" else number, above.within or tag in ARTICLE,
+            above.linked or (tag == "a" and any(k == "href" for k, _ in attrs)), above.heading or tag in HEADINGS))
+        self.open.append(number)
+        self.names[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -145,66 +149,118 @@ class Lines(HTMLParser):
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
-            self._end_line()
+            self.end_line()
         self.tags += 1
-        for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] == tag:
-                self._leave(k)
-                break
-            if tag in INLINE and self.open[k][0] not in INLINE and self.open[k][0] != "p":
-                break
+        self._close({tag}, lambda name: tag in INLINE and name not in INLINE and name != "p")
 
     def handle_data(self, data):
-        hidden = self.open[-1][2] if self.open else SEEN
-        if hidden != HIDDEN:
-            self.size += len(data.strip())
-        if hidden == SEEN:
-            self.parts.append(data)
-            if not self.unlinked and not (self.open and self.open[-1][3]):
-                self.unlinked = any(map(str.isalnum, data))
+        self.parts.append((self.open[-1], data))
+
+
+def _sums(elements: list[Element], own: list[int]) -> list[int]:
+    """For each element, the sum of ``own`` over it and all inside."""
+    total = list(own)
+    for number in range(len(elements) - 1, 0, -1):
+        total[elements[number].parent] += total[number]
+    return total
 
 
-def content_lines(lines: list[tuple[str, int, tuple[int, ...]]]) -> np.ndarray:
+def _inside(elements: list[Element], chosen: int) -> list[bool]:
+    found = [False] * len(elements)
+    for number, element in enumerate(elements):
+        found[number] = number == chosen or (number > 0 and found[element.parent])
+    return found
+
+
+def visible(tree: Tree) -> list[bool]:
+    """Which elements are no furniture. A marked box is none if it holds ``main``, the page's only articles, or most of the text."""
+    elements, own = tree.elements, [0] * len(tree.elements)
+    worst = [SEEN] * len(elements)
+    for number, element in enumerate(elements):
+        worst[number] = max(worst[element.parent], element.mark)
+    for _, parts in tree.lines:
+        for number, text in parts:
+            own[number] += len(text.strip()) if worst[number] < HIDDEN else 0
+    held = _sums(elements, own)
+    marked = any(e.name in ARTICLE and worst[n] == SEEN for n, e in enumerate(elements))
+    kept = {n for n, e in enumerate(elements) if e.mark == BOX and 2 * held[n] > held[0] and (e.within or not marked)}
+    walked: set[int] = set()
+    for number, element in enumerate(elements):
+        if element.name == "main" or (element.name == "article" and not marked and worst[number] == BOX):
+            above = element.parent
+            while above and above not in walked:
+                walked.add(above)
+                if elements[above].mark < SILENT:
+                    kept.add(above)
+                above = elements[above].parent
+    seen = [True] * len(elements)
+    for number, element in enumerate(elements):
+        seen[number] = seen[element.parent] and (element.mark == SEEN or number in kept)
+    return seen
+
+
+def content_lines(texts: list[str], tags: list[int]) -> np.ndarray:
     """Which lines lie in stretches with much text for few tags."""
-    ratio = np.array([len(text) / max(1, tags) for text, tags, _ in lines])
+    ratio = np.array([len(text) / max(1, n) for text, n in zip(texts, tags, strict=True)])
     reach = np.arange(-4, 5)
     weights = np.exp(-(reach / SPREAD) ** 2 / 2)
     near = np.convolve(ratio, weights)[4:-4] / np.convolve(np.ones(len(ratio)), weights)[4:-4]
     return near >= min(near.std(), near.max())
 
 
-def read_lines(html: str, kept: frozenset[int] = frozenset()) -> Lines:
-    """Read a page to its end."""
-    parser = Lines(kept)
-    parser.feed(html)
-    parser.close()
-    parser._end_line()
-    return parser
-
-
 def main_text(html: str) -> str:
     """The text of a page's article; empty if the page has none."""
-    html = UNFINISHED_TAG.sub("", html)
-    parser = read_lines(html)
-    kept = parser.around_text()
-    if kept:
-        parser = read_lines(html, kept)
-    lines = parser.lines
-    if not lines:
+    tree = Tree()
+    tree.feed(UNFINISHED_TAG.sub("", html))
+    tree.close()
+    tree.end_line()
+    elements, seen = tree.elements, visible(tree)
+    texts, tags, blocks, headed, menu = [], [], [], [], []
+    for n_tags, parts in tree.lines:
+        parts = [(number, text) for number, text in parts if seen[number]]
+        text = " ".join("".join(text for _, text in parts).split())
+        if text:
+            texts.append(text)
+            tags.append(n_tags)
+            blocks.append(elements[parts[0][0]].block)
+            headed.append(any(elements[number].heading for number, _ in parts))
+            menu.append(not headed[-1] and not any(not elements[number].linked and any(map(str.isalnum, text)) for number, text in parts))
+    if not texts:
         return ""
-    content, held = content_lines(lines), {}
-    for (text, _, inside), some in zip(lines, content, strict=True):
-        for element in inside if some else ():
-            held[element] = held.get(element, 0) + len(text)
-    total = sum(len(text) for (text, _, _), some in zip(lines, content, strict=True) if some)
-    # numbers grow inward, so the largest is the innermost
-    chosen = max((e for e, n in held.items() if n >= HELD * total), default=None)
-    around = next((inside for _, _, inside in lines if chosen in inside), ())
-    article = next((e for e in around if e in parser.articles and e <= chosen), None)
+
+    def lengths(chosen):
+        own = [0] * len(elements)
+        for block, text, some in zip(blocks, texts, chosen, strict=True):
+            own[block] += len(text) if some else 0
+        return _sums(elements, own)
+
+    def joined(chosen):
+        return " ".join(text for text, some in zip(texts, chosen, strict=True) if some)
+
+    held = lengths([True] * len(texts))
+    articles = {name: max((n for n, e in enumerate(elements) if e.name == name and held[n]), key=lambda n: (held[n], -n), default=None) for name in ARTICLE}
+    article, main = articles["article"], articles["main"]
+    if article is None or (main is not None and 2 * held[article] < held[main]):
+        article = main
     if article is not None:
-        return " ".join(text for text, _, inside in lines if article in inside)
-    return " ".join(text for (text, _, inside), menu in zip(lines, parser.menus, strict=True)
-                    if chosen is None or chosen in inside or not menu)
+        inside = _inside(elements, article)
+        return joined(inside[block] for block in blocks)
+
+    content = content_lines(texts, tags)
+    held = lengths(content)
+    core = max(n for n, size in enumerate(held) if size >= HELD * held[0])  # numbers grow inward
+    own = [0] * len(elements)
+    for block, head in zip(blocks, headed, strict=True):
+        own[block] += head
+    headings = _sums(elements, own)
+    while elements[core].name not in PAGE and not headings[core] and elements[elements[core].parent].name not in PAGE:
+        core = elements[core].parent
+    inside = _inside(elements, core)
+    if elements[core].name not in PAGE and headings[core]:
+        return joined(inside[block] for block in blocks)
+    # nothing but the page holds both heading and text: the ratio alone tells
+    return joined((some or head or (inside[block] and elements[core].name not in PAGE)) and not links
+                  for some, head, block, links in zip(content, headed, blocks, menu, strict=True))
 
 
 @pandas_udf(StringType())

@@ -1,7 +1,9 @@
 import html
 import os
 import re
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from tensiolake.llm import main_text
@@ -57,6 +59,44 @@ def test_boxes_around_the_article_are_no_furniture():
     assert main_text.main_text(PAGE % f"<article>{text}</article>{related}") == wanted
 
 
+COMMENTS = "<div class='%s'><h3>Replies</h3><p>" + "A made-up reader has much to say here. " * 12 + "</p></div>"
+
+
+def test_a_marked_article_is_all_there_is():
+    """Also a short one, followed by long comments and notes under names that no list holds."""
+    for tag in ("article", "main"):
+        page = f"<div class='xyz'>Sign up for news today and every day.</div><{tag}><h1>Title</h1><p>Short text.</p></{tag}>" + COMMENTS % "talkback"
+        assert main_text.main_text(PAGE % page) == "Title Short text."
+    inner = "<article><h1>Title</h1><p>Text.</p><div class='comments'><article class='comment'>No.</article></div></article>"
+    assert main_text.main_text(PAGE % f"<main>{inner}<div>More</div></main>") == "Title Text."
+
+
+def test_the_ratio_finds_an_unmarked_article():
+    text = "<h1>Title</h1><p>" + "Some text that goes on. " * 30 + "</p><p>End.</p>"
+    wanted = "Title " + "Some text that goes on. " * 30 + "End."
+    links = "".join(f"<div><a href='/{n}'>Topic {n}</a></div>" for n in range(9))
+    for around in (f"<div class='zone1'>{links}</div><div class='text'>%s</div><div class='zone2'>(c) Nobody</div>",
+                   "<div class='wrap'><div class='topbar'>Site</div><div><div>%s</div></div><div class='bottom'>(c) Nobody</div></div>"):
+        for name in ("post-comments", "user-comments", "comments-box"):
+            assert main_text.main_text(PAGE % (around % text + COMMENTS % name)) == wanted
+
+
+def test_text_at_the_end_stays():
+    assert main_text.main_text("<p>2 < 3 <") == "2 < 3 <"
+    assert main_text.main_text("<p>text <a hre") == "text"
+
+
+@pytest.mark.parametrize("part", ["<li>item", "<tr><td>cell<td>cell", "<div>box", "<b>bold", "<p>par", "<dd>x<b>", "<div><article>x", "</i>x<i>"])
+def test_unclosed_tags_take_time_in_proportion(part):
+    def seconds(size):
+        start = time.process_time()
+        assert main_text.main_text(part * (size // len(part)))
+        return time.process_time() - start
+
+    seconds(20_000)
+    assert seconds(400_000) < 20 * max(seconds(50_000), 0.02)  # the square would be 64 times
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<p"), (None, "u", "<p>a &lt; b</p>"), (4, "u", "just text é"), (5, "u", "<nav>x</nav>"),
             (6, "u", "<p>" + "word " * 200_000), (6, "u", "<p>x</p"), (7, "u", "<div>" * 3000 + "deep")]
