@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tensiolake.operators import rollups
 from tensiolake.plans import (
-    approximate, audits, bronze, catalogs, classifier, codes, gold, history_table, incremental, lines, patients,
-    reports, silver, treatment, versions,
+    approximate, audits, bronze, catalogs, classifier, codes, dashboards, gold, history_table, incremental, lines,
+    patients, profiles, reports, silver, treatment, versions,
 )
 from tensiolake.schemas import (
     BRONZE_TABLES, CATALOG_TABLES, CONSOLIDATED_TABLE, ENCOUNTER_VIEW, FACT_TABLES, GOLD_HISTORY_TABLE,
@@ -453,6 +453,14 @@ def pressure_control_by_drug(spark, source_dir):
     return treatment.pressure_control_by_drug(layers.encounters, layers.medications)
 
 
+def report_cube(spark, source_dir):
+    return dashboards.report_cube(Layers(spark, source_dir).consolidated)
+
+
+def time_to_pressure_control(spark, source_dir):
+    return dashboards.time_to_pressure_control(_se(spark, source_dir))
+
+
 def approx_patients_by_month(spark, source_dir):
     return approximate.approx_patients_by_month(_se(spark, source_dir))
 
@@ -531,6 +539,11 @@ def encounter_version_history(spark: SparkSession, source_dir: str, store: Table
     return store.overwrite(versions.encounter_versions(RawSource(spark, source_dir).encounters), "encounter_versions")
 
 
+def extract_profile(spark, source_dir):
+    raw = RawSource(spark, source_dir)
+    return profiles.extract_profile({t: raw.table(t) for t in FACT_TABLES})
+
+
 def extract_reporting_lag(spark, source_dir):
     return audits.extract_reporting_lag(RawSource(spark, source_dir).encounters)
 

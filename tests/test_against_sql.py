@@ -5,7 +5,7 @@ repeated rows and repeated keys)."""
 import pytest
 
 from tensiolake import jobs
-from tensiolake.plans import audits, codes, gold, history_table, lines, patients, reports, silver, treatment, versions
+from tensiolake.plans import audits, codes, dashboards, gold, history_table, lines, patients, profiles, reports, silver, treatment, versions
 from tests.oracle import assert_matches_sql, duck
 
 CASES = {
@@ -71,6 +71,9 @@ CASES = {
     "medication_adherence": (jobs.medication_adherence, treatment.MEDICATION_ADHERENCE_SQL),
     "pressure_control_by_drug": (jobs.pressure_control_by_drug, treatment.PRESSURE_CONTROL_BY_DRUG_SQL),
     "line_code_standards": (jobs.line_code_standards, codes.LINE_CODE_STANDARDS_SQL),
+    "extract_profile": (jobs.extract_profile, profiles.EXTRACT_PROFILE_SQL),
+    "report_cube": (jobs.report_cube, dashboards.REPORT_CUBE_SQL),
+    "time_to_pressure_control": (jobs.time_to_pressure_control, dashboards.TIME_TO_PRESSURE_CONTROL_SQL),
     "district_coverage": (jobs.district_coverage, audits.DISTRICT_COVERAGE_SQL),
 }
 
