@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tensiolake.operators import rollups
 from tensiolake.plans import (
     approximate, audits, bronze, catalogs, classifier, codes, dashboards, gold, history_table, incremental, lines,
-    patients, profiles, reports, silver, treatment, versions,
+    patients, point_in_time, prescribing, profiles, reports, sharing, silver, treatment, versions,
 )
 from tensiolake.schemas import (
     BRONZE_TABLES, CATALOG_TABLES, CONSOLIDATED_TABLE, ENCOUNTER_VIEW, FACT_TABLES, GOLD_HISTORY_TABLE,
@@ -235,6 +235,28 @@ def gold_latest(spark: SparkSession, source_dir: str, store: TableStore | None =
     return stored
 
 
+def point_in_time_dataset(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """All-visits ML dataset without hindsight, as a stored table."""
+    store, raw = store or TableStore(spark), RawSource(spark, source_dir)
+    known = store.stage(point_in_time.cohort_versions(raw.encounters))
+    rows = point_in_time.point_in_time_dataset(known, {t: raw.table(t) for t in LINE_TABLES}, raw.diagnosis_catalog, raw.drug_catalog)
+    return store.overwrite(rows, "gold_point_in_time")
+
+
+def shareable_dataset(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """All-visits ML dataset in which no combination of age, sex and place of care belongs to few patients; exported as one CSV file."""
+    store = store or TableStore(spark)
+    return sharing.share_history(store, store.stage(gold.gold_history(Layers(spark, source_dir).features)))
+
+
+def names_as_released(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Principal diagnosis and drug names of each visit as the catalogs released up to its day gave them."""
+    layers = Layers(spark, source_dir)
+    workbooks = spark.read.parquet(f"{source_dir.rstrip('/')}/workbook.parquet")
+    decoded = (store or TableStore(spark)).stage(catalogs.decode_workbooks(workbooks))
+    return point_in_time.names_as_released(layers.encounters, layers.diagnoses, layers.medications, decoded)
+
+
 def patient_day_history(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Diagnosed patient-days with previous-day values, merged into the history table."""
     store = store or TableStore(spark)
@@ -453,6 +475,13 @@ def pressure_control_by_drug(spark, source_dir):
     return treatment.pressure_control_by_drug(layers.encounters, layers.medications)
 
 
+def prescribing_rules(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Which drugs go with which diagnoses and other drugs, with confidence and lift."""
+    layers = Layers(spark, source_dir)
+    sets = (store or TableStore(spark)).stage(prescribing.code_sets(layers.encounters, layers.diagnoses, layers.medications))
+    return prescribing.prescribing_rules(sets, layers.encounters.count())
+
+
 def report_cube(spark, source_dir):
     return dashboards.report_cube(Layers(spark, source_dir).consolidated)
 

@@ -30,24 +30,30 @@ def _priority(col: str) -> F.Column:
     return expr.otherwise(OTHER_PRIORITY)
 
 
+def chosen_diagnosis(diagnoses: DataFrame) -> DataFrame:
+    """One row per encounter (``encounter_id, diag_code, diagnosis_type``): the line chosen by
+    type priority D, P, other, ties broken by code ascending with NULL codes last.
+
+    The choice is a ``min`` over an ordered struct: an aggregate, not a window, so it is
+    partially computed before the shuffle.
+    """
+    return (diagnoses.where(F.col("encounter_id").isNotNull())
+            .groupBy("encounter_id")
+            .agg(F.min(F.struct(_priority("diag_type").alias("p"),
+                                F.col("diag_code").isNull().alias("code_missing"),
+                                F.col("diag_code").alias("code"),
+                                F.col("diag_type").alias("type"))).alias("best"))
+            .select("encounter_id", F.col("best.code").alias("diag_code"),
+                    F.col("best.type").alias("diagnosis_type")))
+
+
 def principal_diagnosis(diagnoses: DataFrame, diagnosis_names: DataFrame) -> DataFrame:
-    """One row per encounter: the line chosen by type priority D, P, other, ties broken by
-    code ascending with NULL codes last, and its catalog name.
+    """The chosen diagnosis of every encounter with its catalog name.
 
     ``diagnoses`` are Silver lines (``encounter_id, diag_code, diag_type``);
     ``diagnosis_names`` has one row per ``diag_code`` with ``diagnosis_name``.
-    The choice is a ``min`` over an ordered struct: an aggregate, not a window, so it is
-    partially computed before the shuffle.
     """
-    chosen = (diagnoses.where(F.col("encounter_id").isNotNull())
-              .groupBy("encounter_id")
-              .agg(F.min(F.struct(_priority("diag_type").alias("p"),
-                                  F.col("diag_code").isNull().alias("code_missing"),
-                                  F.col("diag_code").alias("code"),
-                                  F.col("diag_type").alias("type"))).alias("best"))
-              .select("encounter_id", F.col("best.code").alias("diag_code"),
-                      F.col("best.type").alias("diagnosis_type")))
-    named = lookup(chosen, diagnosis_names, "diag_code")
+    named = lookup(chosen_diagnosis(diagnoses), diagnosis_names, "diag_code")
     return named.select("encounter_id", "diag_code",
                         F.col("diagnosis_name").alias("principal_diagnosis"), "diagnosis_type")
 

@@ -5,7 +5,7 @@ repeated rows and repeated keys)."""
 import pytest
 
 from tensiolake import jobs
-from tensiolake.plans import audits, codes, dashboards, gold, history_table, lines, patients, profiles, reports, silver, treatment, versions
+from tensiolake.plans import audits, codes, dashboards, gold, history_table, lines, patients, prescribing, profiles, reports, sharing, silver, treatment, versions
 from tests.oracle import assert_matches_sql, duck
 
 CASES = {
@@ -74,6 +74,8 @@ CASES = {
     "extract_profile": (jobs.extract_profile, profiles.EXTRACT_PROFILE_SQL),
     "report_cube": (jobs.report_cube, dashboards.REPORT_CUBE_SQL),
     "time_to_pressure_control": (jobs.time_to_pressure_control, dashboards.TIME_TO_PRESSURE_CONTROL_SQL),
+    "shareable_dataset": (jobs.shareable_dataset, sharing.SHAREABLE_SQL),
+    "prescribing_rules": (jobs.prescribing_rules, prescribing.PRESCRIBING_RULES_SQL),
     "district_coverage": (jobs.district_coverage, audits.DISTRICT_COVERAGE_SQL),
 }
 
