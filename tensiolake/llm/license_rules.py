@@ -23,7 +23,8 @@ LICENCES = [
     ("beerware", r"beer ?ware licen[cs]e", "beerware", [r"you can buy me a beer in return"]),
     ("blueoak", r"blue oak model licen[cs]e", "blueoak 1 0 0", []),
     ("bsd", r"(?:new |modified |simplified |revised |original )?bsd(?: (?:[234]|two|three|four) clause)? licen[cs]e", "bsd(?: [1234] clause)?",
-     [r"bsd style licen[cs]e", r"(?:2|3|4) clause bsd licen[cs]e"]),
+     [r"bsd style licen[cs]e", r"(?:2|3|4) clause bsd licen[cs]e",
+      r"redistribution and use in source and binary forms with or without modification are permitted"]),
     ("bsl", r"boost software licen[cs]e(?: 1 0)?", "bsl 1 0", []),
     ("busl", r"business source licen[cs]e(?: 1 1)?", "busl 1 1", [r"the licen[cs]or hereby grants you the right to copy modify create derivative works"]),
     ("cc-by", r"cc by(?: [1-4] [05])?", "cc by [1-4] [05]", [r"(?:cc|creative commons) attribution licen[cs]e"]),
@@ -89,6 +90,28 @@ LICENCES = [
     ("zpl", r"zope public licen[cs]e(?: 2 [01])?", "zpl 2 [01]", []),
 ]
 
+#: Short names, which count only next to a word such as "license" or "released under".
+SHORT_NAMES = [
+    ("agpl", r"(?:gnu )?agpl(?: ?v?3(?: 0)?)?"),
+    ("apache", r"apache(?: v?2(?: 0)?)?"),
+    ("bsd", r"bsd(?: [234] clause)?"),
+    ("cc0", r"cc0(?: 1 0)?"),
+    ("epl", r"epl(?: ?v?[12](?: 0)?)?"),
+    ("gpl", r"(?:gnu )?gpl(?: ?v?[123](?: 0)?)?"),
+    ("isc", r"isc"),
+    ("lgpl", r"(?:gnu )?lgpl(?: ?v?[23](?: [01])?)?"),
+    ("mit", r"mit"),
+    ("mpl", r"mpl(?: ?v?[12](?: [01])?)?"),
+    ("wtfpl", r"wtfpl"),
+    ("zlib", r"zlib"),
+]
+#: Ordinary wording that only looks like a licence's name; in German, "mit" means "with".
+ORDINARY = [
+    r"fair licen[cs]e (?:to|for|fees?)",
+    r"(?:python|ruby|vim|php|unicode) licen[cs]e (?:plates?|keys?|fees?|numbers?|servers?)",
+    r"licen[cs]e mit (?:de[mnr]|ein|eine[mnr]?|alle[mnr]?|keine[mnr]?|folgende[mnr]?|zus[^ ]+|ausnahmen?)",
+]
+
 
 class Rule(NamedTuple):
     """A pattern, characters that all its matches contain, its rank among overlapping finds and how sure it is."""
@@ -118,4 +141,14 @@ def rules() -> list[Rule]:
                 Rule(label, keyword(name), licensed, 20 + name.count(" ") + 2 * label.count("-"), 1.0),
                 Rule(label, keyword(identifier), identifier, 30 + spdx.count(" "), 1.0)]
         out += [Rule(label, keyword(s), s, 10 + s.count(" "), 0.9) for s in sentences]
+    for label, short in SHORT_NAMES:
+        granted = rf"(?:licen[cs]ed|released|distributed|published|available) under (?:the )?(?:terms of (?:the )?)?{short}"
+        named = keyword(short)
+        out += [Rule(label, named, granted, 8, 0.9), Rule(label, named, rf"licen[cs]e(?: is)? {short}", 5, 0.7),
+                Rule(label, named, rf"{short} licen[cs]ed?", 6, 0.8)]
     return out
+
+
+def ordinary() -> list[Rule]:
+    """Rules without a label: they outrank the licence names inside their matches and then go themselves."""
+    return [Rule("", keyword(p), p, 40, 0.0) for p in ORDINARY]

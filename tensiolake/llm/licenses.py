@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tensiolake.llm.license_rules import Rule, rules
+from tensiolake.llm.license_rules import Rule, ordinary, rules
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 ANY_CASE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -18,7 +18,7 @@ ANY_CASE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 #: Every phrase and rule needs one of these.
 POSSIBLE = r"(?i)licen|spdx|cc[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+by|public[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+domain" \
-           r"|hereby|buy[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+me|interacting|invariant|hosted|mulan"
+           r"|gpl|under|redistribution|hereby|buy[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+me|interacting|invariant|hosted|mulan"
 
 
 def _places(words: str, phrase: str) -> str:
@@ -51,7 +51,7 @@ def scan_licenses(docs: DataFrame, rule_list: list[Rule] | None = None) -> DataF
     the PHRASES), first_word and last_word (smallest and largest of those places, in words from 0), base_labels,
     labels (with those of the rules; both distinct, sorted and joined by commas), score (certainty of the surest find) and
     finds (label, priority, certainty, start, end of every rule match kept). A null text counts as empty: no words, empty labels,
-    score 0. Repeated rows give repeated result rows.
+    score 0. Repeated rows give repeated result rows. An empty table gives an empty result.
     """
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     text = F.coalesce("text", F.lit(""))
@@ -61,10 +61,10 @@ def scan_licenses(docs: DataFrame, rule_list: list[Rule] | None = None) -> DataF
     rows = rows.withColumn("words", F.when(F.size("words") > 0, F.col("words"))).drop("possible")
     rows = rows.withColumn("joined", F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")))
     rows = rows.withColumns({label: F.expr(_places("words", phrase)) for phrase, label in PHRASES.items()})
-    finds, tried = _finds(rules() if rule_list is None else rule_list)
+    finds, tried = _finds((rules() if rule_list is None else rule_list) + ordinary())
     rows = rows.withColumn("tried_rules", tried).withColumn("all_finds", finds)
     inside = "exists(all_finds, o -> o.priority > f.priority and o.start <= f.start and o.end >= f.end)"
-    rows = rows.withColumn("finds", F.expr(f"coalesce(filter(all_finds, f -> not {inside}), filter(array(all_finds[0]), f -> false))"))
+    rows = rows.withColumn("finds", F.expr(f"coalesce(filter(all_finds, f -> f.label != '' and not {inside}), filter(array(all_finds[0]), f -> false))"))
     places = F.flatten(F.array(*(F.coalesce(f"`{label}`", F.array().cast("array<int>")) for label in PHRASES.values())))
     base = F.array_compact(F.array(*(F.when(F.size(f"`{label}`") > 0, label) for label in PHRASES.values())))
     rows = rows.withColumn("places", places).withColumn("base", base)

@@ -3,7 +3,7 @@
 Each source's texts are laid end to end and cut into blocks of equally many words. A source's
 target is a number of words; it takes whole passes over its blocks and, for the rest, part of one
 more pass. Each pass visits the blocks in a pseudorandom order of its own (a permutation of block
-numbers), so a partial pass is an even sample. Every slot taken falls to one of the output shards at random
+numbers, keyed by source and pass), so a partial pass is an even sample. Every slot taken falls to one of the output shards at random
 (a hash), which makes the counts of sources in a shard a multinomial draw given the totals. Slots
 and texts are joined by source and block number. All choices are hashes of numbers, so reruns agree.
 
@@ -25,7 +25,7 @@ BINS = 1024
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
 CHUNK = 1 << 16
-PRIME = 2147483647
+SHUFFLES = 24
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -54,6 +54,18 @@ def source_targets(sizes: DataFrame) -> DataFrame:
             .select("key", "source_size", F.coalesce("target", F.lit(0.0)).alias("target"), "all_words"))
 
 
+def shuffled(place: str, count: str, *key: str) -> str:
+    """SQL for the number that ``place`` gets in a pseudorandom permutation of 0 to ``count`` - 1 chosen by ``key``.
+
+    Each step pairs all numbers, x with (pivot - x) modulo the count, and swaps a pair or not by a hash of its larger number. So
+    every step is a permutation for any count, and nothing has to be sorted.
+    """
+    count, key = f"greatest({count}, 1L)", ", ".join(key)
+    partner = f"pmod(pmod(xxhash64({key}, i), {count}) - x, {count})"
+    return f"""aggregate(sequence(1, {SHUFFLES}), {place}, (x, i) ->
+               if(xxhash64({key}, i, greatest(x, {partner})) % 2 = 0, x, {partner}))"""
+
+
 def _slots(targets: DataFrame) -> DataFrame:
     """(key, block, words, shard, slot) for each slot of the mix; a slot takes a block's first ``words``."""
     slots = (targets.where("source_size > 0").selectExpr(
@@ -66,10 +78,8 @@ def _slots(targets: DataFrame) -> DataFrame:
     slots = (slots.selectExpr("*", f"explode(sequence(0L, last div {CHUNK})) as chunk").repartition("key", "chunk")
              .selectExpr("*", f"explode(sequence(chunk * {CHUNK}, least(last, chunk * {CHUNK} + {CHUNK - 1}))) as slot")
              .selectExpr("*", "slot % blocks as place", "slot div blocks as turn"))
-    # PRIME has no common factor with the number of full blocks, so a pass visits each of them once;
     # the short block at the end comes last
-    visited = f"""if(place < full, cast((cast(place as decimal(20, 0)) * {PRIME} +
-                  pmod(xxhash64(key, turn), full)) % full as long), full)"""
+    visited = f"if(place < full, {shuffled('place', 'full', 'key', 'turn')}, full)"
     words = f"if(turn < passes, {BLOCK_WORDS}L, least({BLOCK_WORDS}L, rest - place * {BLOCK_WORDS}))"
     return slots.selectExpr("key", f"{visited} as block", f"{words} as words", "slot",
                             "pmod(xxhash64(key, slot, 'shard'), shards) as shard")

@@ -50,7 +50,7 @@ def nearest_in_block(query_ids, queries, ids, rows, bits, fit, turn, k):
     out = []
     for q, possible in enumerate(guess + WIDTHS * width >= least[:, None]):
         at = np.flatnonzero(possible & (ids != query_ids[q]))
-        exact = rows[at] @ queries[q]
+        exact = (rows[at] * queries[q]).sum(1)  # sums alike however many rows there are, so equal vectors tie
         best = np.lexsort((ids[at], -exact))[:k]
         out += zip([int(query_ids[q])] * len(best), ids[at][best].tolist(), exact[best].tolist(), strict=True)
     return out

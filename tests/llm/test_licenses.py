@@ -66,4 +66,14 @@ def test_every_rule_finds_its_shortest_match(spark):
 def test_every_rule_can_pass_the_quick_pattern():
     assert len(rules()) > 200
     for r in rules():
-        assert re.search(r"licen|spdx|cc\b.*by|public domain|hereby|buy me|interacting|invariant|hosted", r.pattern)
+        assert re.search(licenses.POSSIBLE, shortest(r.pattern))
+
+
+def test_short_names_and_ordinary_wording(spark):
+    texts = {"Licensed under MIT": "mit", "License: MIT": "mit", "released under the GPLv3": "gpl", "License: Apache-2.0": "apache", "LGPLv2.1 license": "lgpl",
+             "MPL-2.0 license": "mpl", "BSD-3-Clause licensed": "bsd", "distributed under the terms of the GNU GPL v2": "gpl",
+             "Redistribution and use in source and binary forms, with or without\nmodification, are permitted": "bsd",
+             "a fair license to all": "", "a python license plate": "", "The Fair License": "fair", "Apache License mit Ausnahmen": "apache", "under the bridge": ""}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in licenses.scan_licenses(docs).collect()}
+    assert {t: found[i] for i, t in enumerate(texts)} == texts

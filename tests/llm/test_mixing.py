@@ -86,3 +86,15 @@ def test_sizes_match_a_plain_count(spark, sf001):
     plain = duckdb.sql(f"select doc_id, len(regexp_extract_all(text, '[^\\x20\\x09-\\x0D]+')) from '{path}'").fetchall()
     found = mixing.words_taken(spark.read.parquet(path)).select("doc_id", "size").collect()
     assert {tuple(r) for r in found} == set(plain)
+
+
+def test_passes_visit_blocks_in_orders_of_their_own(spark):
+    """Also for counts of blocks at which fixed steps would visit neighbours in turn."""
+    for count in (1, 2, 331, 693, 4096):
+        rows = spark.range(count).selectExpr(*(mixing.shuffled("id", f"{count}L", f"'{source}'", f"{turn}L") + f" as {source}{turn}" for source in "ab" for turn in (0, 1)))
+        orders = rows.toPandas()
+        assert all(sorted(orders[c]) == list(range(count)) for c in orders)
+        if count > 300:
+            for c in orders:
+                assert (orders[c].diff().abs() <= 2).sum() < 20 and abs(orders[c][:count // 4].mean() / count - 0.5) < 0.15
+            assert all((orders[a] == orders[b]).sum() < 12 for a in orders for b in orders if a < b)
