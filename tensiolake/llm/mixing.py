@@ -24,7 +24,7 @@ SHARD_SLOTS = 4096
 BINS = 1024
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
-CHUNK = 1 << 16
+CHUNK = 1 << 14
 SHUFFLES = 24
 
 
@@ -74,8 +74,10 @@ def _slots(targets: DataFrame) -> DataFrame:
         f"1 + all_words div {BLOCK_WORDS * SHARD_SLOTS} as shards")
         .selectExpr("*", "target div source_size as passes", "target % source_size as rest")
         .selectExpr("*", f"passes * blocks + cast(ceil(rest / {BLOCK_WORDS}) as long) - 1 as last").where("last >= 0"))
-    # slots are numbered in two steps, so that no task makes all of a source's
-    slots = (slots.selectExpr("*", f"explode(sequence(0L, last div {CHUNK})) as chunk").repartition("key", "chunk")
+    # slots are numbered in two steps, so that no task makes all of a source's; as the chunks are small rows that
+    # grow a lot, Spark must not merge them into few tasks, which it does unless their number is given
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = (slots.selectExpr("*", f"explode(sequence(0L, last div {CHUNK})) as chunk").repartition(tasks, "key", "chunk")
              .selectExpr("*", f"explode(sequence(chunk * {CHUNK}, least(last, chunk * {CHUNK} + {CHUNK - 1}))) as slot")
              .selectExpr("*", "slot % blocks as place", "slot div blocks as turn"))
     # the short block at the end comes last
