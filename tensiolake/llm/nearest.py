@@ -19,6 +19,8 @@ from tensiolake.llm.vectors import by_size, unit_rows, usable
 #: Errors of estimates are normal with a known width; so many widths are allowed for.
 WIDTHS = 3.0
 BLOCK = 4096
+#: Vectors, and queries, that meet in one group hold about so many bytes at most.
+GROUP_BYTES = 1 << 26
 
 
 def rotation(size: int, seed: int = 11) -> np.ndarray:
@@ -67,14 +69,22 @@ def _pack(batches):
 
 
 def _search(k: int):
-    def search(batches):
-        for batch in batches:
-            for row in batch.itertuples(index=False):
-                queries, rows = (np.frombuffer(x).reshape(n, -1) for x, n in ((row.q_vectors, row.q_n), (row.vectors, row.n)))
-                found = nearest_in_block(np.frombuffer(row.q_ids, np.int64), queries, np.frombuffer(row.ids, np.int64), rows,
-                                         np.frombuffer(row.bits, np.uint8).reshape(row.n, -1), np.frombuffer(row.fit),
-                                         rotation(rows.shape[1]), k)
-                yield pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
+    def search(blocks: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
+        near = [pd.DataFrame({"query_id": np.zeros(0, np.int64), "vec_id": np.zeros(0, np.int64), "score": np.zeros(0)})]
+        for q in queries.itertuples(index=False):
+            q_ids, q_rows, best = np.frombuffer(q.ids, np.int64), np.frombuffer(q.vectors).reshape(q.n, -1), near[0]
+            turn = rotation(q_rows.shape[1])
+            for row in blocks.itertuples(index=False):
+                found = nearest_in_block(q_ids, q_rows, np.frombuffer(row.ids, np.int64), np.frombuffer(row.vectors).reshape(row.n, -1),
+                                         np.frombuffer(row.bits, np.uint8).reshape(row.n, -1), np.frombuffer(row.fit), turn, k)
+                if found:
+                    found = pd.DataFrame(found, columns=best.columns)
+                    best = pd.concat([best, found]) if len(best) else found
+                    best = (best.sort_values(["score", "vec_id"], ascending=[False, True]).drop_duplicates(["query_id", "vec_id"])
+                            .groupby("query_id").head(k))
+            if len(best):
+                near.append(best)
+        return pd.concat(near[1:]) if near[1:] else near[0]
 
     return search
 
@@ -90,12 +100,16 @@ def nearest_vectors(vectors: DataFrame, every: int = 50, k: int = 5) -> DataFram
     packed = "size int, n int, ids binary, vectors binary, bits binary, fit binary"
     rows = usable(vectors.select("vec_id", "embedding").where("vec_id is not null")).distinct()
     blocks = stored(rows.mapInPandas(_pack, packed))
-    queries = rows.where(F.col("vec_id") % every == 0).mapInPandas(_pack, packed).selectExpr("size", "n as q_n", "ids as q_ids", "vectors as q_vectors")
-    # every block of queries goes to every stripe, every block of vectors to one
-    stripes = max(1, blocks.count())
-    queries = queries.withColumn("stripe", F.explode(F.sequence(F.lit(0), F.lit(stripes - 1))))
-    pairs = blocks.withColumn("stripe", F.pmod(F.xxhash64("ids"), F.lit(stripes)).cast("int")).join(queries, ["stripe", "size"]).drop("stripe", "size")
-    found = pairs.mapInPandas(_search(k), "query_id long, vec_id long, score double")
+    queries = rows.where(F.col("vec_id") % every == 0).mapInPandas(_pack, packed)
+    # Vectors are dealt to stripes and queries to parts, and every stripe meets every part in one group of bounded size.
+    count, held = blocks.agg(F.count("*"), F.coalesce(F.sum(F.length("vectors")), F.lit(0))).first()
+    stripes, parts = max(1, min(count, max(every, held // GROUP_BYTES + 1))), held // every // GROUP_BYTES + 1
+    dealt = lambda n: F.pmod(F.xxhash64("ids"), F.lit(n)).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    keys = ["size", "stripe", "part"]
+    found = (blocks.withColumn("stripe", dealt(stripes)).withColumn("part", each(parts)).groupBy(*keys)
+             .cogroup(queries.withColumn("part", dealt(parts)).withColumn("stripe", each(stripes)).groupBy(*keys))
+             .applyInPandas(_search(k), "query_id long, vec_id long, score double"))
     found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

@@ -97,3 +97,15 @@ def test_nearest_equal_those_of_all(spark, made_up, monkeypatch):
     assert right >= 0.98 * len(got)
     assert nearest.nearest_vectors(table.limit(0)).count() == 0
     assert len(nearest.nearest_vectors(table.where("vec_id in (0, 1, 2)")).collect()) == 2
+
+
+def test_nearest_in_many_groups_without_sending_a_table_whole(spark, made_up, monkeypatch, capsys):
+    table = spark.createDataFrame([(i, r.tolist(), 1) for i, r in enumerate(made_up[0])], SCHEMA)
+    whole = nearest.nearest_vectors(table).collect()
+    monkeypatch.setattr(nearest, "BLOCK", 50)
+    monkeypatch.setattr(nearest, "GROUP_BYTES", 1000)
+    parted = nearest.nearest_vectors(table)
+    parted.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    same = sum(a[:3] == b[:3] for a, b in zip(sorted(whole), sorted(parted.collect()), strict=True))
+    assert same >= 0.98 * len(whole)
