@@ -104,15 +104,18 @@ def release_quarantined(store: TableStore) -> DataFrame:
 def orphan_lines(encounters: DataFrame, lines: dict[str, DataFrame]) -> DataFrame:
     """Per line table: lines, lines with a NULL key and lines whose key matches no
     encounter (any version, any region)."""
-    known = encounters.select("encounter_id").distinct().withColumn("_known", F.lit(True))
-    parts = []
-    for name, df in lines.items():
-        joined = df.select("encounter_id").join(known, "encounter_id", "left")
-        parts.append(joined.agg(
-            F.lit(name).alias("table_name"), F.count("*").alias("lines"),
-            F.count_if(F.col("encounter_id").isNull()).alias("null_key"),
-            F.count_if(F.col("encounter_id").isNotNull() & F.col("_known").isNull()).alias("unmatched")))
-    return reduce(DataFrame.unionByName, parts)
+    # lines are counted per key before anything meets, so no table is sent whole and lines without a key are few rows
+    counts = [df.groupBy("encounter_id").agg(F.count("*").alias("n")).select("encounter_id", F.lit(name).alias("table_name"), "n")
+              for name, df in lines.items()]
+    keys = encounters.select("encounter_id", F.lit(None).cast("string").alias("table_name"), F.lit(0).cast("bigint").alias("n"))
+    of = {name: F.sum(F.when(F.col("table_name") == name, F.col("n")).otherwise(0)) for name in lines}
+    per_key = reduce(DataFrame.unionByName, counts, keys).groupBy("encounter_id").agg(
+        F.max(F.col("table_name").isNull()).alias("known"), *[n.alias(name) for name, n in of.items()])
+    missing = F.col("encounter_id").isNull()
+    total = lambda name, rows: F.coalesce(F.sum(F.when(rows, F.col(name))), F.lit(0))
+    return per_key.agg(F.array(*[F.struct(
+        F.lit(name).alias("table_name"), total(name, F.lit(True)).alias("lines"), total(name, missing).alias("null_key"),
+        total(name, ~missing & ~F.col("known")).alias("unmatched")) for name in lines]).alias("_tables")).selectExpr("inline(_tables)")
 
 
 def catalog_duplicate_keys(catalogs: dict[str, DataFrame]) -> DataFrame:

@@ -35,3 +35,13 @@ def test_quarantine_and_accepted_cover_distinct_rows(spark, odd):
     quarantined, accepted = audits.validate_encounters(enc)
     assert quarantined.count() + accepted.count() == enc.distinct().count()
     assert quarantined.where(F.size("reasons") == 0).count() == 0
+
+
+def test_orphan_lines_send_no_table_whole(spark, sf001):
+    assert "Broadcast" not in _plan(jobs.orphan_lines(spark, sf001))
+
+
+def test_orphan_lines_of_tables_without_keys_or_rows(spark):
+    keys = lambda *ids: spark.createDataFrame([(i,) for i in ids], "encounter_id long")
+    found = audits.orphan_lines(keys(1, 1, 2), {"medications": keys(1, 1, 3, 3, None, None), "supplies": keys()})
+    assert sorted(tuple(r) for r in found.collect()) == [("medications", 6, 2, 2), ("supplies", 0, 0, 0)]
