@@ -40,12 +40,11 @@ VERSION_BUCKETS = 16
 
 def encounter_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw encounter rows arriving as Parquet files in ``folder`` (matching ``pattern``)."""
-    reader = (spark.readStream.schema(RAW_SCHEMAS["encounters"])
-              .option("pathGlobFilter", pattern))
+    """Raw encounter rows arriving in ``folder`` as Parquet files, or folders of such files, whose names match ``pattern``."""
+    reader = spark.readStream.schema(RAW_SCHEMAS["encounters"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def silver_from_versions(versions: DataFrame) -> DataFrame:

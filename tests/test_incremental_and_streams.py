@@ -236,3 +236,12 @@ def test_buckets_follow_the_size_of_a_table(spark, monkeypatch):
         with pytest.raises(RuntimeError):
             store.upsert(numbers(5000, 20_000), "t", ["k"], buckets=2)
     assert store.exists("t") and store.read("t").count() == 20_000
+
+
+@pytest.mark.parametrize("job", [jobs.encounter_stream_upsert])
+def test_streams_take_an_extract_of_several_files(spark, sf001, few_extracts, job):
+    whole, parted = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    few_extracts[0].toPandas().to_parquet(f"{whole}/encounters.parquet")
+    raw_table(spark, whole, "encounters").repartition(3).write.parquet(f"{parted}/encounters.parquet")
+    result = _rows(job(spark, parted))
+    assert result and result == _rows(job(spark, whole))
