@@ -238,7 +238,7 @@ def test_buckets_follow_the_size_of_a_table(spark, monkeypatch):
     assert store.exists("t") and store.read("t").count() == 20_000
 
 
-@pytest.mark.parametrize("job", [jobs.encounter_stream_upsert, jobs.latest_visit_stream])
+@pytest.mark.parametrize("job", [jobs.encounter_stream_upsert, jobs.latest_visit_stream, jobs.monthly_visits_stream])
 def test_streams_take_an_extract_of_several_files(spark, sf001, few_extracts, job):
     whole, parted = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
     few_extracts[0].toPandas().to_parquet(f"{whole}/encounters.parquet")
