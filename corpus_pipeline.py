@@ -44,8 +44,8 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document."""
-    return encode_texts(docs, load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], PIECES_FILE)), n_best=1).select("doc_id", "ids", "n_pieces", "restored")
+    """Token ids of every document, with its next best segmentation."""
+    return encode_texts(docs, load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], PIECES_FILE)))
 
 
 STAGES = [("language", known_language), ("near duplicates", one_of_each), ("mix", mixed), ("pieces", encoded)]

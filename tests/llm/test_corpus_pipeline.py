@@ -47,6 +47,7 @@ def test_run_encodes_every_text(spark, tmp_path):
     found = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in found} == {*range(40), None}
     assert all(r.restored and len(r.ids) == r.n_pieces > 0 for r in found)
+    assert all(len(r.other_ids) == len(r.other_scores) == 1 and r.other_ids[0] != r.ids and r.other_scores[0] <= r.score for r in found)
 
 
 def test_empty_table(spark, tmp_path):
