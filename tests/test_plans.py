@@ -4,6 +4,7 @@ are broadcast, and quarantine plus accepted rows cover the input."""
 import contextlib
 import io
 
+import pytest
 from pyspark.sql import functions as F
 
 from tensiolake import jobs
@@ -45,3 +46,8 @@ def test_orphan_lines_of_tables_without_keys_or_rows(spark):
     keys = lambda *ids: spark.createDataFrame([(i,) for i in ids], "encounter_id long")
     found = audits.orphan_lines(keys(1, 1, 2), {"medications": keys(1, 1, 3, 3, None, None), "supplies": keys()})
     assert sorted(tuple(r) for r in found.collect()) == [("medications", 6, 2, 2), ("supplies", 0, 0, 0)]
+
+
+@pytest.mark.parametrize("job", [jobs.report_cube])
+def test_silver_encounters_are_made_once(spark, sf001, job):
+    assert "EqualTo(region,LIMA)" not in _plan(job(spark, sf001))
