@@ -48,6 +48,6 @@ def test_orphan_lines_of_tables_without_keys_or_rows(spark):
     assert sorted(tuple(r) for r in found.collect()) == [("medications", 6, 2, 2), ("supplies", 0, 0, 0)]
 
 
-@pytest.mark.parametrize("job", [jobs.report_cube, jobs.drug_combinations, jobs.diagnosis_pairs, jobs.polypharmacy, jobs.treatment_cost, jobs.visit_features, jobs.patient_summary, jobs.monthly_cost_by_service])
+@pytest.mark.parametrize("job", [jobs.report_cube, jobs.drug_combinations, jobs.diagnosis_pairs, jobs.polypharmacy, jobs.treatment_cost, jobs.visit_features, jobs.patient_summary, jobs.monthly_cost_by_service, jobs.diagnosis_search])
 def test_silver_encounters_are_made_once(spark, sf001, job):
     assert "EqualTo(region,LIMA)" not in _plan(job(spark, sf001))
