@@ -7,6 +7,8 @@ told it when they first reported it; only the label looks ahead.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,12 +43,14 @@ def previous_as_known(versions: DataFrame) -> DataFrame:
     return patients.select(F.explode(F.expr(found)).alias("v")).select("v.*")
 
 
-def point_in_time_dataset(versions: DataFrame, lines: dict[str, DataFrame], diagnosis_catalog: DataFrame, drug_catalog: DataFrame) -> DataFrame:
+def point_in_time_dataset(versions: DataFrame, lines: dict[str, DataFrame], diagnosis_catalog: DataFrame, drug_catalog: DataFrame,
+                          keep: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
     """Each visit's features as they stood at ``known_at``, the cut-off that first reported it, and its final destination.
 
     ``versions`` comes from ``cohort_versions`` (stored, as it is read three times), ``lines`` holds the raw line tables. A visit
     outside the study district at ``known_at`` has no row. Extracts that come later add rows and change
-    ``target_destination``, but no other value. A visit without a patient has no previous visit.
+    ``target_destination``, but no other value. A visit without a patient has no previous visit. ``keep`` may store the
+    parts before they are joined, so that no task holds the sorts of all of them.
     """
     first = versions.where((F.col("version_no") == 1) & study_district())
     known = first.select("encounter_id", F.col("valid_from").alias("known_at"))
@@ -55,7 +59,7 @@ def point_in_time_dataset(versions: DataFrame, lines: dict[str, DataFrame], diag
         shape_encounters(first), silver_diagnoses(in_time["diagnoses"]), silver_medications(in_time["medications"]),
         silver_procedures(in_time["procedures"]), silver_supplies(in_time["supplies"]), diagnosis_catalog, drug_catalog)
     label = versions.where("is_current").select("encounter_id", F.col("destination").alias("target_destination"))
-    rows = wide.join(known, "encounter_id").join(label, "encounter_id").join(previous_as_known(versions), "encounter_id", "left")
+    rows = keep(wide).join(known, "encounter_id").join(label, "encounter_id").join(keep(previous_as_known(versions)), "encounter_id", "left")
     before = {f"prev_{c}": F.when(F.col("previous").isNull(), NO_PREVIOUS).otherwise(F.col(f"previous.{c}")) for c in ("systolic", "diastolic")}
     rows = rows.withColumns(before | {"days_since_prev": F.coalesce(F.datediff("visit_date", "previous.visit_date"), F.lit(NO_PREVIOUS))})
     return rows.select("encounter_id", "known_at", *("target_destination" if c == "destination" else c for c in VISIT_FEATURE_COLUMNS[1:]))
