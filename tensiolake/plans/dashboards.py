@@ -7,6 +7,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tensiolake.functions.parsing import money_parts, money_total
 from tensiolake.functions.recode import age_band
 from tensiolake.plans.gold import CONSOLIDATED_ENCOUNTERS_SQL
 from tensiolake.plans.silver import SILVER_ENCOUNTERS_SQL
@@ -19,17 +20,26 @@ def report_cube(consolidated: DataFrame) -> DataFrame:
     """Visits, patients, mean measured pressures and cost for every combination of the dimensions, with all subtotals.
 
     ``grouped_by`` names the dimensions that a row is for; the others are NULL in it, while NULL in a named one is a value. Rows
-    are first summed per patient and full combination, so the 32-fold expansion works on these sums.
+    are dealt by patient once; each patient's 32-fold expansion is summed where it is made, and only sums are shuffled again.
     """
     taken = lambda c: F.when(F.col(c) > 0, F.col(c))
     sums = {f"{kind}_{c}": f for c in ("systolic", "diastolic") for kind, f in (("sum", F.sum(taken(c))), ("n", F.count(taken(c))))}
-    per_patient = (consolidated.withColumns({"visit_year": F.year("visit_date"), "age_band": age_band("age")})
-                   .groupBy(*DIMENSIONS, "patient_code")
-                   .agg(F.count("*").alias("visits"), F.sum(F.col("medication_cost") + F.col("supply_cost")).alias("cost"), *[f.alias(n) for n, f in sums.items()]))
-    cube = per_patient.cube(*DIMENSIONS).agg(
-        F.grouping_id().alias("hidden"), F.sum("visits").alias("visits"), F.countDistinct("patient_code").alias("patients"),
-        *[F.try_divide(F.sum(f"sum_{c}"), F.sum(f"n_{c}")).alias(f"mean_{c}") for c in ("systolic", "diastolic")], F.sum("cost").alias("total_cost"))
-    shown = [F.when(F.col("hidden").bitwiseAND(1 << (len(DIMENSIONS) - 1 - i)) == 0, F.lit(c)) for i, c in enumerate(DIMENSIONS)]
+    # visits without a patient are dealt by encounter, so that they don't meet in one task
+    dealt = F.coalesce("patient_code", F.pmod("encounter_id", F.lit(1000)).cast("string"))
+    # costs are summed as in money_sum, so that totals don't depend on the order of rows
+    sums |= {n: F.sum(part) for n, part in zip(("cost", "cost_rest"), money_parts(F.col("medication_cost") + F.col("supply_cost")), strict=True)}
+    per_patient = (consolidated.withColumns({"visit_year": F.year("visit_date"), "age_band": age_band("age"), "_dealt": dealt}).repartition("_dealt")
+                   .groupBy(*DIMENSIONS, "patient_code", "_dealt")
+                   .agg(F.count("*").alias("visits"), *[f.alias(n) for n, f in sums.items()]))
+    named = lambda i: F.col("hidden").bitwiseAND(1 << (len(DIMENSIONS) - 1 - i)) == 0
+    added = [F.sum(c).alias(c) for c in ("visits", *sums)]
+    expanded = (per_patient.withColumn("hidden", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(DIMENSIONS) - 1))))
+                .withColumns({c: F.when(named(i), F.col(c)) for i, c in enumerate(DIMENSIONS)})
+                .groupBy("hidden", *DIMENSIONS, "patient_code", "_dealt").agg(*added))
+    cube = expanded.groupBy("hidden", *DIMENSIONS).agg(
+        F.sum("visits").alias("visits"), F.count("patient_code").alias("patients"),
+        *[F.try_divide(F.sum(f"sum_{c}"), F.sum(f"n_{c}")).alias(f"mean_{c}") for c in ("systolic", "diastolic")], money_total(F.sum("cost"), F.sum("cost_rest")).alias("total_cost"))
+    shown = [F.when(named(i), F.lit(c)) for i, c in enumerate(DIMENSIONS)]
     return cube.select(F.concat_ws(",", *shown).alias("grouped_by"), *DIMENSIONS, "visits", "patients", "mean_systolic", "mean_diastolic", "total_cost")
 
 

@@ -51,3 +51,8 @@ def test_orphan_lines_of_tables_without_keys_or_rows(spark):
 @pytest.mark.parametrize("job", [jobs.report_cube, jobs.drug_combinations, jobs.diagnosis_pairs, jobs.polypharmacy, jobs.treatment_cost, jobs.visit_features, jobs.patient_summary, jobs.monthly_cost_by_service, jobs.diagnosis_search])
 def test_silver_encounters_are_made_once(spark, sf001, job):
     assert "EqualTo(region,LIMA)" not in _plan(job(spark, sf001))
+
+
+def test_report_cube_shuffles_the_expanded_rows_only_as_sums(spark, sf001):
+    consolidated = jobs.consolidated_encounters(spark, sf001)
+    assert _plan(jobs.dashboards.report_cube(consolidated)).count("\nArguments: hashpartitioning") == 2
