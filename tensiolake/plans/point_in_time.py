@@ -57,7 +57,7 @@ def point_in_time_dataset(versions: DataFrame, lines: dict[str, DataFrame], diag
     in_time = {name: rows.join(known, "encounter_id").where("cutoff_date <= known_at") for name, rows in lines.items()}
     wide = consolidated_encounters(
         shape_encounters(first), silver_diagnoses(in_time["diagnoses"]), silver_medications(in_time["medications"]),
-        silver_procedures(in_time["procedures"]), silver_supplies(in_time["supplies"]), diagnosis_catalog, drug_catalog)
+        silver_procedures(in_time["procedures"]), silver_supplies(in_time["supplies"]), diagnosis_catalog, drug_catalog, keep)
     label = versions.where("is_current").select("encounter_id", F.col("destination").alias("target_destination"))
     rows = keep(wide).join(known, "encounter_id").join(label, "encounter_id").join(keep(previous_as_known(versions)), "encounter_id", "left")
     before = {f"prev_{c}": F.when(F.col("previous").isNull(), NO_PREVIOUS).otherwise(F.col(f"previous.{c}")) for c in ("systolic", "diastolic")}

@@ -53,6 +53,11 @@ def test_silver_encounters_are_made_once(spark, sf001, job):
     assert "EqualTo(region,LIMA)" not in _plan(job(spark, sf001))
 
 
+@pytest.mark.parametrize("job", [jobs.visit_features, jobs.treatment_cost, jobs.patient_summary, jobs.monthly_cost_by_service, jobs.diagnosis_search])
+def test_lines_are_summarised_before_the_summaries_meet(spark, sf001, job):
+    assert not any("medications.parquet" in file for file in job(spark, sf001).inputFiles())
+
+
 def test_report_cube_shuffles_the_expanded_rows_only_as_sums(spark, sf001):
     consolidated = jobs.consolidated_encounters(spark, sf001)
     assert _plan(jobs.dashboards.report_cube(consolidated)).count("\nArguments: hashpartitioning") == 2
