@@ -52,18 +52,21 @@ def silver_from_versions(versions: DataFrame) -> DataFrame:
     return shape_encounters(versions.where(study_district()))
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
+def _run(stream: DataFrame, handler, checkpoint: str, store: TableStore, table: str) -> None:
+    """Hand all rows that have arrived to ``handler``; if there never were any, it makes ``table`` from none."""
     query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
+    if not store.exists(table):
+        handler(store.spark.createDataFrame([], stream.schema), "none")
 
 
 def upsert_stream(stream: DataFrame, store: TableStore, checkpoint: str) -> DataFrame:
     """Keep the Silver encounter table at each encounter's newest version; returns it."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int | str) -> None:
         merge_versions(store, batch, VERSIONS_TABLE, str(batch_id), VERSION_BUCKETS)
 
-    _run(stream, handle, checkpoint)
+    _run(stream, handle, checkpoint, store, VERSIONS_TABLE)
     return silver_from_versions(store.read_without_buckets(VERSIONS_TABLE))
 
 
@@ -80,7 +83,7 @@ def _latest_visit_rows(silver: DataFrame) -> DataFrame:
 def latest_visit_stream(stream: DataFrame, store: TableStore, checkpoint: str) -> DataFrame:
     """Keep each patient's latest study-district visit and visit count; returns the
     per-patient table."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int | str) -> None:
         incoming, replaced = merge_versions(store, batch, PATIENT_VERSIONS_TABLE, str(batch_id), VERSION_BUCKETS)
         touched = (incoming.select("patient_code").unionByName(replaced.select("patient_code"))
                    .where(F.col("patient_code").isNotNull()).distinct())
@@ -89,7 +92,7 @@ def latest_visit_stream(stream: DataFrame, store: TableStore, checkpoint: str) -
         store.replace_keys(store.stage(_latest_visit_rows(silver)), PATIENT_TABLE,
                            ["patient_code"], touched, buckets=VERSION_BUCKETS)
 
-    _run(stream, handle, checkpoint)
+    _run(stream, handle, checkpoint, store, PATIENT_TABLE)
     return store.read_without_buckets(PATIENT_TABLE)
 
 
@@ -100,7 +103,7 @@ def _visit_month(c: str = "visit_date") -> F.Column:
 def monthly_visits_stream(stream: DataFrame, store: TableStore, checkpoint: str) -> DataFrame:
     """Keep the number of study-district visits per visit month; late rows update past
     months and a corrected encounter counts once, in its newest version's month."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int | str) -> None:
         incoming, replaced = merge_versions(store, batch, MONTH_VERSIONS_TABLE, str(batch_id), VERSION_BUCKETS)
         touched = (incoming.select(_visit_month().alias("month"))
                    .unionByName(replaced.select(_visit_month().alias("month")))
@@ -113,5 +116,5 @@ def monthly_visits_stream(stream: DataFrame, store: TableStore, checkpoint: str)
                   .groupBy("month").agg(F.count("*").alias("visits")))
         store.replace_keys(store.stage(counts), MONTH_TABLE, ["month"], touched)
 
-    _run(stream, handle, checkpoint)
+    _run(stream, handle, checkpoint, store, MONTH_TABLE)
     return store.read_without_buckets(MONTH_TABLE)

@@ -245,3 +245,8 @@ def test_streams_take_an_extract_of_several_files(spark, sf001, few_extracts, jo
     raw_table(spark, whole, "encounters").repartition(3).write.parquet(f"{parted}/encounters.parquet")
     result = _rows(job(spark, parted))
     assert result and result == _rows(job(spark, whole))
+
+
+@pytest.mark.parametrize("job", [jobs.encounter_stream_upsert, jobs.latest_visit_stream])
+def test_streams_before_any_extract_arrives_give_an_empty_table(spark, job):
+    assert job(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp")).count() == 0
