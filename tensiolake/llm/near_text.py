@@ -150,6 +150,10 @@ def words_fingerprint(texts: pd.Series) -> pd.Series:
     return pd.Series([f for part in blocks(texts) for f in _fingerprints(*word_hashes(part))], dtype=object)
 
 
+# Declared so, Spark makes it once for a row and not again, in a second Python worker, for each condition on it.
+words_fingerprint = words_fingerprint.asNondeterministic()
+
+
 @pandas_udf(StructType().add("node", BinaryType()).add("keys", ArrayType(LongType())))
 def _sketch(texts: pd.Series) -> pd.DataFrame:
     nodes, keys = [], []
@@ -288,10 +292,15 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     kept document one stays; a class without any doc_id keeps one row.
     """
     classes = near_duplicate_classes(docs).where("node = class_node and doc_id <=> class_id")
-    kept = classes.groupBy("class_node", "class_id").agg(F.count("*").alias("rows"))
+    kept = stored(classes.groupBy("class_node", "class_id").agg(F.count("*").alias("rows")))
     marked = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), "doc_id",
                          words_fingerprint("text").alias("node"))
-    found = marked.join(kept, (F.col("node") == F.col("class_node")) & F.col("doc_id").eqNullSafe(F.col("class_id")))
-    repeated = found.where("rows > 1").groupBy("node", "doc_id").agg(F.first("row").alias("row"))
-    return (found.where("rows = 1").select("row").unionAll(repeated.select("row"))
-            .unionAll(marked.where("node is null").select("row")).select("row.*"))
+
+    def found(which: str) -> DataFrame:
+        chosen = kept.where(which)
+        return marked.join(chosen, (F.col("node") == F.col("class_node")) & F.col("doc_id").eqNullSafe(F.col("class_id")))
+
+    out = found("rows = 1").select("row").unionAll(marked.where("node is null").select("row"))
+    if not kept.where("rows > 1").isEmpty():  # most tables have none, and need not be shuffled again for them
+        out = out.unionAll(found("rows > 1").groupBy("node", "doc_id").agg(F.first("row").alias("row")).select("row"))
+    return out.select("row.*")

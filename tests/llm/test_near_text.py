@@ -110,3 +110,9 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert near_text.near_duplicate_classes(docs).count() == 0
     assert near_text.drop_near_duplicates(docs).count() == 0
+
+
+def test_texts_are_fingerprinted_once_for_a_join(spark):
+    docs = spark.createDataFrame([(1, "one two three", "en", "a", 1), (2, None, "en", "a", 0)], SCHEMA)
+    plan = near_text.drop_near_duplicates(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython [words_fingerprint") == 2  # texts with words, and those without
