@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tensiolake import jobs
 from tensiolake.plans import bronze
-from tensiolake.schemas import BRONZE_TABLES, RAW_SCHEMAS, SOURCE_FILES, SOURCE_NAMES
+from tensiolake.schemas import BRONZE_TABLES, GOLD_HISTORY_TABLE, RAW_SCHEMAS, SOURCE_FILES, SOURCE_NAMES
 from tensiolake.sources.store import TableStore
 from tensiolake.sources.tables import csv_scan
 
@@ -80,3 +80,4 @@ def test_dataset_from_extracts(spark, tmp_path):
         ("00AF", "F", 64, 'CONSULTA, "EXTERNA"\nA', 150, "LOSARTAN", 1.5)]
     exported = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(store.path("exports/history_csv"))
     assert exported.select("service", F.col("age").cast("int")).collect() == [(found[0].service, 64)]
+    assert all(file.endswith(".zstd.parquet") for file in store.read(GOLD_HISTORY_TABLE).inputFiles())  # what the exporting task reads is packed tightly
