@@ -59,6 +59,8 @@ def test_medallion_run_counts_and_rerun(spark, small):
     again = {r["artifact"]: r["rows"] for r in jobs.medallion_run(spark, small, store).collect()}
     assert again == report
     assert _rows(store.read("ua_hta_gold_ml")) == _rows(jobs.gold_latest(spark, small))
+    for exported in ("gold_prestaciones_ml", "ua_hta_gold_ml"):  # one task reads each whole, so they are packed tightly
+        assert all(file.endswith(".zstd.parquet") for file in store.read(exported).inputFiles())
 
 
 def test_bronze_round_trip(spark, small):
