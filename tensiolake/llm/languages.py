@@ -169,7 +169,8 @@ def language_of(model: LanguageModel, text: str | Column) -> Column:
         found = [x for part in _blocks(texts) for x in mixtures(model, part)]
         return pd.DataFrame(found, columns=["lang", "score", "langs"])
 
-    return find(text)
+    # Declared so, Spark reads each text once and not again, in a second Python worker, for a condition on the language.
+    return find.asNondeterministic()(text)
 
 
 def identify_languages(docs: DataFrame) -> DataFrame:

@@ -46,3 +46,9 @@ def test_nothing_to_learn_from(spark):
     assert languages.identify_languages(docs.limit(0)).count() == 0
     docs = spark.createDataFrame([(1, EN, None), (2, "12 !", None), (3, None, None), (4, "é", None)], SCHEMA)
     assert [tuple(r) for r in languages.keep_identified(docs).collect()] == [(1, EN, None), (4, "é", None)]
+
+
+def test_each_text_is_read_once(spark):
+    docs = spark.createDataFrame([(1, EN, None), (2, "12 !", None)], SCHEMA)
+    plan = languages.keep_identified(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
